@@ -54,7 +54,7 @@ def exact_decimal(text: Column, precision: int, scale: int) -> tuple[Column, Col
     ``ok`` is False when the text is not a number, does not fit, or would be
     rounded: the value is compared with a wide DECIMAL(38,18) reading.
     """
-    narrow = F.try_cast(text, f"decimal({precision},{scale})")
-    wide = F.try_cast(text, "decimal(38,18)")
+    narrow = text.try_cast(f"decimal({precision},{scale})")
+    wide = text.try_cast("decimal(38,18)")
     ok = narrow.isNotNull() & wide.isNotNull() & (narrow == wide)
     return narrow, F.coalesce(ok, F.lit(False))

@@ -150,7 +150,6 @@ def decode_with_reason(records: DataFrame, spec: TableSpec) -> DataFrame:
     op = vf.as_string(v, "$.op")
     key_id = vf.as_bigint(k, "$.id")
     is_delete = op == F.lit("d")
-    image = F.when(is_delete, F.lit("$.before")).otherwise(F.lit("$.after"))
     # The image id must be an integer equal to the key id; before for d, after otherwise.
     after_id_ok = vf.is_integer(v, "$.after.id") & (vf.as_bigint(v, "$.after.id") == key_id)
     before_id_ok = vf.is_integer(v, "$.before.id") & (vf.as_bigint(v, "$.before.id") == key_id)
@@ -163,7 +162,6 @@ def decode_with_reason(records: DataFrame, spec: TableSpec) -> DataFrame:
         & F.when(is_delete, before_id_ok).otherwise(after_id_ok)
     )
     shape_ok = F.coalesce(shape_ok, F.lit(False))
-    del image
 
     typed_cols = []
     converts = F.lit(True)
