@@ -174,11 +174,23 @@ def decode_with_reason(records: DataFrame, spec: TableSpec) -> DataFrame:
         .when(~shape_ok, F.lit(WRONG_SHAPE))
         .when(~F.coalesce(converts, F.lit(False)), F.lit(BAD_VALUE))
     )
-    decoded = F.struct(
-        F.col("topic"),
-        F.col("partition"),
-        F.col("offset"),
-        F.col("timestamp"),
+    out_cols = [
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        "op",
+        "lsn",
+        "ts",
+        spec.key,
+        *spec.names[1:],
+        "reason",
+    ]
+    decoded = parsed.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
         op.alias("op"),
         vf.as_bigint(v, "$.source.lsn").alias("lsn"),
         F.timestamp_millis(F.try_variant_get(v, "$.ts_ms", "bigint")).alias("ts"),
@@ -186,9 +198,10 @@ def decode_with_reason(records: DataFrame, spec: TableSpec) -> DataFrame:
         *typed_cols,
         reason.alias("reason"),
     )
-    # A one-row generator keeps later filters on ``reason`` above the decode:
-    # pushed below it, each reference to the variant would re-parse the JSON.
-    return parsed.select(F.inline(F.array(decoded)))
+    # A one-row generator over the finished columns keeps later filters on
+    # ``reason`` above the decode: pushed below it, each reference to the
+    # variant would be replaced by its own parse of the JSON text.
+    return decoded.select(F.inline(F.array(F.struct(*out_cols))))
 
 
 def decode_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
