@@ -10,7 +10,7 @@ from lakeshift.sources import read_table
 
 
 def change_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "change_events")
+    return read_table(spark, folder, "change_events", spread=True)
 
 
 def decode_order_events(spark: SparkSession, folder: str) -> DataFrame:

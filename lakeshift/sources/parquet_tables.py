@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``; filters and projections push into the scan."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` from ``folder``; filters and projections push into the scan.
+
+    With ``spread``, a scan that yields fewer splits than the cluster has
+    cores (a small file with one row group) is dealt round-robin over all
+    cores, so that heavy per-record work such as JSON decoding runs in
+    parallel.  A large input already has many splits and is left unshuffled.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
