@@ -158,11 +158,12 @@ def change_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("_tomb"), 1)).alias("tombstones"),
         F.count(F.when(F.col("_late"), 1)).alias("late"),
     )
-    quarantined = (
-        cdc.quarantine(records.select("*"))
-        .join(records.select("topic", "partition", "offset", day).dropDuplicates(), ["topic", "partition", "offset"])
-        .groupBy("topic", "day")
-        .agg(F.count(F.lit(1)).alias("quarantined"))
+    bad = [
+        cdc.decode_with_reason(records, s).filter(F.col("reason").isNotNull()).select("topic", day)
+        for s in cdc.SHOP_TABLES.values()
+    ]
+    quarantined = reduce(DataFrame.unionByName, bad).groupBy("topic", "day").agg(
+        F.count(F.lit(1)).alias("quarantined")
     )
     ev = valid_events(records).select("topic", F.to_date("timestamp").alias("day"), "op")
     ops = ev.groupBy("topic", "day").agg(
