@@ -19,4 +19,4 @@ def ordered_bucket(x: Column, bits: int = SIGNIFICANT_BITS) -> Column:
     v = F.greatest(x.cast("bigint"), F.lit(1))
     magnitude = F.floor(F.log2(v.cast("double"))).cast("int") + 1
     shift = F.greatest(magnitude - F.lit(bits), F.lit(0))
-    return (magnitude.cast("bigint") * F.lit(1 << (bits + 2))) + F.shiftright(v, shift)
+    return (magnitude.cast("bigint") * F.lit(1 << (bits + 2))) + F.call_function("shiftright", v, shift)
