@@ -108,11 +108,12 @@ def publish_snapshot(spark: SparkSession, folder: str, out: str | None = None) -
     records.write.partitionBy("topic").mode("overwrite").parquet(out)
     landed = spark.read.parquet(out)
     v = F.try_parse_json("value")
+    # The after-image is returned as written (column order kept), not re-serialised.
     return landed.select(
         "topic",
         "key",
         F.variant_get(v, "$.op", "string").alias("op"),
-        F.to_json(F.variant_get(v, "$.after", "variant")).alias("after"),
+        F.get_json_object("value", "$.after").alias("after"),
     )
 
 
