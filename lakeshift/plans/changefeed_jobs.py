@@ -71,10 +71,16 @@ def orders_changed_since(spark: SparkSession, folder: str, position: int | None
 
 
 def approx_distinct_changed_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table and change day, an estimate (HyperLogLog++, 1% error) of distinct changed ids."""
+    """Per table and change day, an estimate of distinct changed ids.
+
+    A DataSketches HLL sketch (2**14 buckets, about 0.8% standard error) per
+    group: sketches merge in the partial aggregate, so each task ships a few
+    kilobytes per group whatever the volume.  Small groups stay in the
+    sketch's exact coupon-list mode.
+    """
     ev = valid_events(change_records(spark, folder)).filter(F.col("op") != "r")
     return ev.groupBy("table_name", F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("id", rsd=0.01).cast("double").alias("changed_ids")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", 14)).cast("double").alias("changed_ids")
     )
 
 
