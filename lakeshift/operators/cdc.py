@@ -129,13 +129,15 @@ def _typed(v: Column, path: str, dtype: str) -> tuple[Column, Column]:
     raise ValueError(f"unsupported column type {dtype}")
 
 
-def decode_with_reason(records: DataFrame, spec: TableSpec) -> DataFrame:
+def decode_with_reason(records: DataFrame, spec: TableSpec, keep_image: bool = False) -> DataFrame:
     """Decode every non-tombstone record of ``spec``'s topic, with a reason when it fails.
 
     Output columns: the record columns ``topic, partition, offset, timestamp``,
     then ``op, lsn, ts``, the table's typed columns, and ``reason`` (NULL for a
     valid change; else not_json, wrong_shape or bad_value, first that applies).
-    Image columns are NULL for deletes.
+    Image columns are NULL for deletes.  With ``keep_image``, ``image`` holds
+    the after-image (the before-image for a delete) as JSON text, its values
+    exactly as sent.
     """
     src = records.filter((F.col("topic") == F.lit(spec.topic)) & F.col("value").isNotNull())
     parsed = src.select(
@@ -186,6 +188,11 @@ def decode_with_reason(records: DataFrame, spec: TableSpec) -> DataFrame:
         *spec.names[1:],
         "reason",
     ]
+    extra = []
+    if keep_image:
+        out_cols.append("image")
+        image = F.when(is_delete, vf.field(v, "$.before")).otherwise(vf.field(v, "$.after"))
+        extra.append(F.to_json(image).alias("image"))
     decoded = parsed.select(
         "topic",
         "partition",
@@ -197,6 +204,7 @@ def decode_with_reason(records: DataFrame, spec: TableSpec) -> DataFrame:
         key_id.alias(spec.key),
         *typed_cols,
         reason.alias("reason"),
+        *extra,
     )
     # A one-row generator over the finished columns keeps later filters on
     # ``reason`` above the decode: pushed below it, each reference to the
@@ -204,10 +212,10 @@ def decode_with_reason(records: DataFrame, spec: TableSpec) -> DataFrame:
     return decoded.select(F.inline(F.array(F.struct(*out_cols))))
 
 
-def decode_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
+def decode_changes(records: DataFrame, spec: TableSpec, keep_image: bool = False) -> DataFrame:
     """Valid typed change rows of one table (tombstones and malformed records left out)."""
     return (
-        decode_with_reason(records, spec)
+        decode_with_reason(records, spec, keep_image)
         .filter(F.col("reason").isNull())
         .drop("reason")
     )
