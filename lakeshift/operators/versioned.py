@@ -281,20 +281,49 @@ class VersionedCatalog:
         added = self._write_rows(cast, path, sid)
         return self._commit(table, ref, at, "append", sid, path, None, added, 0, False)
 
-    def update(self, table: str, assignments: dict[str, Column], where: Column, at: datetime.datetime, ref: str = MAIN) -> int:
-        """``UPDATE table SET ... WHERE ...`` as a new snapshot; a NULL predicate matches nothing."""
+    def commit_changes(
+        self, table: str, added: DataFrame, removed_ids: DataFrame, at: datetime.datetime, ref: str = MAIN,
+        operation: str = "overwrite",
+    ) -> int:
+        """One snapshot that removes rows by identity and adds new rows.
+
+        ``removed_ids`` holds ``_origin, _row`` of current rows (from
+        ``read_with_ids``); ``added`` has the table's columns.
+        """
         self._load()
         self._writable(ref)
         sid = self._new_id(table)
-        hit = self._read_with_ids(table, self.head(table, ref)).filter(F.coalesce(where, F.lit(False)))
         removed_path = self._data_path(table, "removed", sid)
-        hit.select(*ROW_ID).write.parquet(removed_path)
-        gone = self.spark.read.parquet(removed_path)
-        n_removed = gone.count()
-        changed = hit.drop(*ROW_ID).withColumns(assignments).select(*self.schema(table).fieldNames())
+        removed_ids.select(*ROW_ID).write.parquet(removed_path)
+        n_removed = self.spark.read.parquet(removed_path).count()
         rows_path = self._data_path(table, "rows", sid)
-        added = self._write_rows(changed, rows_path, sid)
-        return self._commit(table, ref, at, "overwrite", sid, rows_path, removed_path, added, n_removed, False)
+        added_n = self._write_rows(added.select(*self.schema(table).fieldNames()), rows_path, sid)
+        return self._commit(table, ref, at, operation, sid, rows_path, removed_path, added_n, n_removed, False)
+
+    def read_with_ids(self, table: str, ref: str = MAIN) -> DataFrame:
+        """The ref's current rows with their identities ``_origin, _row``."""
+        return self._read_with_ids(table, self.head(table, ref))
+
+    def update(self, table: str, assignments: dict[str, Column], where: Column, at: datetime.datetime, ref: str = MAIN) -> int:
+        """``UPDATE table SET ... WHERE ...`` as a new snapshot; a NULL predicate matches nothing."""
+        self._load()
+        self._writable(ref)
+        hit = self._read_with_ids(table, self.head(table, ref)).filter(F.coalesce(where, F.lit(False)))
+        staged = self._data_path(table, "staged", self._new_id(table))
+        hit.write.parquet(staged)
+        hit = self.spark.read.parquet(staged)
+        sid = self.commit_changes(table, hit.drop(*ROW_ID).withColumns(assignments), hit, at, ref)
+        self._delete(staged)
+        return sid
+
+    def replace(self, table: str, df: DataFrame, at: datetime.datetime, ref: str = MAIN) -> int:
+        """A new full snapshot holding exactly ``df``."""
+        self._load()
+        self._writable(ref)
+        sid = self._new_id(table)
+        path = self._data_path(table, "rows", sid)
+        added = self._write_rows(df.select(*self.schema(table).fieldNames()), path, sid)
+        return self._commit(table, ref, at, "replace", sid, path, None, added, 0, True)
 
     def compact(self, table: str, at: datetime.datetime, ref: str = MAIN, target_file_bytes: int = 128 << 20) -> int:
         """Rewrite the ref's current state as few large files, a new full snapshot.
@@ -447,6 +476,13 @@ class VersionedCatalog:
             self._delete(p)
         return sorted(doomed_ids)
 
+    def staging_root(self) -> str:
+        """A folder for intermediate results of one write; removed by ``clear_staging``."""
+        return f"{self.root}/_staging"
+
+    def clear_staging(self) -> None:
+        self._delete(self.staging_root())
+
     def _fs(self, path: str):
         hpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return hpath, hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
