@@ -23,6 +23,7 @@ reaches the driver; table data stays in Spark.  One writer at a time.
 
 from __future__ import annotations
 
+import contextlib
 import datetime
 import json
 import math
@@ -91,6 +92,27 @@ class VersionedCatalog:
         self._snapshots: list[Snapshot] | None = None
         self._refs: list[dict] | None = None
         self._tables: dict[str, StructType] | None = None
+        self._pending: dict[str, list] | None = None
+
+    @contextlib.contextmanager
+    def transaction(self):
+        """Group commits: their snapshot records and ref moves are written as one
+        file each when the block ends, so readers see all or none of them."""
+        self._load()
+        if self._pending is not None:
+            yield self
+            return
+        self._pending = {"snapshots": [], "refs": []}
+        try:
+            yield self
+            pending, self._pending = self._pending, None
+            self._append_meta("snapshots", SNAPSHOT_SCHEMA, pending["snapshots"])
+            self._append_meta("refs", REF_SCHEMA, pending["refs"])
+        except BaseException:
+            self._pending = None
+            self._snapshots = None
+            self._load()
+            raise
 
     # -- metadata -----------------------------------------------------------
 
@@ -125,6 +147,9 @@ class VersionedCatalog:
         }
 
     def _append_meta(self, name: str, schema: str, rows: list[dict]) -> None:
+        if self._pending is not None and name in self._pending:
+            self._pending[name].extend(rows)
+            return
         if rows:
             df = self.spark.createDataFrame([tuple(r.values()) for r in rows], schema)
             df.coalesce(1).write.mode("append").parquet(self._meta_path(name))
