@@ -280,9 +280,9 @@ class VersionedCatalog:
     def _data_path(self, table: str, kind: str, sid: int) -> str:
         return f"{self.root}/{table}/{kind}/s{sid}-{uuid.uuid4().hex[:8]}"
 
-    def _write_rows(self, df: DataFrame, path: str, origin: int) -> int:
+    def _write_rows(self, df: DataFrame, path: str, origin: int, count: bool = True) -> int | None:
         df.select("*", F.lit(origin).cast("bigint").alias("_origin"), F.monotonically_increasing_id().alias("_row")).write.parquet(path)
-        return self.spark.read.parquet(path).count()
+        return self.spark.read.parquet(path).count() if count else None
 
     def _commit(
         self, table: str, ref: str, at: datetime.datetime, op: str, sid: int, rows_path, removed_path,
@@ -308,22 +308,29 @@ class VersionedCatalog:
 
     def commit_changes(
         self, table: str, added: DataFrame, removed_ids: DataFrame, at: datetime.datetime, ref: str = MAIN,
-        operation: str = "overwrite",
+        operation: str = "overwrite", counts: tuple[int, int] | None = None,
     ) -> int:
         """One snapshot that removes rows by identity and adds new rows.
 
         ``removed_ids`` holds ``_origin, _row`` of current rows (from
-        ``read_with_ids``); ``added`` has the table's columns.
+        ``read_with_ids``); ``added`` has the table's columns.  ``counts``
+        (added, removed), when the caller knows them, saves counting the
+        written files.
         """
         self._load()
         self._writable(ref)
         sid = self._new_id(table)
         removed_path = self._data_path(table, "removed", sid)
         removed_ids.select(*ROW_ID).write.parquet(removed_path)
-        n_removed = self.spark.read.parquet(removed_path).count()
         rows_path = self._data_path(table, "rows", sid)
-        added_n = self._write_rows(added.select(*self.schema(table).fieldNames()), rows_path, sid)
-        return self._commit(table, ref, at, operation, sid, rows_path, removed_path, added_n, n_removed, False)
+        fields = self.schema(table).fieldNames()
+        if counts is None:
+            n_removed = self.spark.read.parquet(removed_path).count()
+            n_added = self._write_rows(added.select(*fields), rows_path, sid)
+        else:
+            n_added, n_removed = counts
+            self._write_rows(added.select(*fields), rows_path, sid, count=False)
+        return self._commit(table, ref, at, operation, sid, rows_path, removed_path, n_added, n_removed, False)
 
     def read_with_ids(self, table: str, ref: str = MAIN) -> DataFrame:
         """The ref's current rows with their identities ``_origin, _row``."""

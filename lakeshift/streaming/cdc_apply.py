@@ -76,15 +76,14 @@ def apply_changes(
     newer = winners.join(old, spec.key, "left").filter(
         F.col("_old_pos").isNull() | (F.struct(*[F.col(c) for c in POSITION]) > F.col("_old_pos"))
     )
-    # Stage the decision once; both the removal and the addition are read from it.
-    staged = f"{cat.staging_root()}/{spec.table}-{at.strftime('%Y%m%dT%H%M%S%f')}-{os.urandom(4).hex()}"
-    newer.write.parquet(staged)
-    decided = spark.read.parquet(staged)
-    removed_ids = decided.filter(F.col("_origin").isNotNull()).select(*ROW_ID)
-    added = decided.drop("_old_pos", *ROW_ID)
-    cat.commit_changes(spec.table, added, removed_ids, at, ref, operation="overwrite")
+    # One aggregate gives both counts; the removal and the addition are then
+    # written straight from the (deterministic) decision.
+    c = newer.agg(F.count(F.lit(1)).alias("added"), F.count("_origin").alias("removed")).first()
+    removed_ids = newer.filter(F.col("_origin").isNotNull()).select(*ROW_ID)
+    added = newer.drop("_old_pos", *ROW_ID)
+    cat.commit_changes(spec.table, added, removed_ids, at, ref, operation="overwrite", counts=(c.added, c.removed))
     superseded = stored.join(removed_ids, ROW_ID, "left_semi").drop(*ROW_ID)
-    return superseded, spark.read.parquet(staged).drop("_old_pos", *ROW_ID)
+    return superseded, added
 
 
 def status_deltas(superseded: DataFrame, added: DataFrame) -> DataFrame:
@@ -107,9 +106,7 @@ def refresh_counts(cat: VersionedCatalog, deltas: DataFrame, at: datetime.dateti
     merged = old.unionByName(deltas).groupBy("status").agg(
         F.sum("orders").alias("orders"), F.sum("priced").alias("priced"), F.sum("revenue").cast("decimal(22,2)").alias("revenue")
     ).filter(F.col("orders") != 0)
-    staged = f"{cat.staging_root()}/counts-{at.strftime('%Y%m%dT%H%M%S%f')}-{os.urandom(4).hex()}"
-    merged.write.parquet(staged)
-    cat.replace(COUNTS_TABLE, cat.spark.read.parquet(staged), at, ref)
+    cat.replace(COUNTS_TABLE, merged, at, ref)
 
 
 def status_counts(cat: VersionedCatalog, ref: str = MAIN) -> DataFrame:
