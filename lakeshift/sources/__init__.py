@@ -1,5 +1,5 @@
 """Readers for the shop's source tables and landed topics."""
 
-from lakeshift.sources.parquet_tables import read_table
+from lakeshift.sources.parquet_tables import read_table, spread_splits
 
-__all__ = ["read_table"]
+__all__ = ["read_table", "spread_splits"]

@@ -14,8 +14,12 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     parallel.  A large input already has many splits and is left unshuffled.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_splits(df) if spread else df
+
+
+def spread_splits(df: DataFrame) -> DataFrame:
+    """Deal a DataFrame with fewer splits than the cluster has cores over all cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df

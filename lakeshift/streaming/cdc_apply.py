@@ -26,11 +26,13 @@ from __future__ import annotations
 import datetime
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators import cdc
 from lakeshift.operators.versioned import MAIN, ROW_ID, UTC, VersionedCatalog
+from lakeshift.sources import spread_splits
 
 POSITION = ["lsn", "offset", "timestamp"]
 STATE_COLUMNS = [("op", "string"), ("lsn", "bigint"), ("offset", "bigint"), ("timestamp", "timestamp")]
@@ -123,11 +125,15 @@ def apply_records(
     at = at or datetime.datetime.now(UTC)
     spark = cat.spark
     staged = f"{cat.staging_root()}/batch-{batch_id}-{os.urandom(4).hex()}"
+    # A micro-batch of few files is few splits: deal it over all cores once,
+    # and keep it for the three per-table decodes.
+    records = spread_splits(records).persist(StorageLevel.MEMORY_AND_DISK)
     decoded = {}
     for spec in cdc.SHOP_TABLES.values():
         path = f"{staged}/{spec.table}"
         cdc.decode_with_reason(records, spec).write.parquet(path)
         decoded[spec.table] = spark.read.parquet(path)
+    records.unpersist()
     bad = None
     for spec in cdc.SHOP_TABLES.values():
         part = decoded[spec.table].filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
