@@ -18,6 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ FEATURES = [
     "customer_orders",
 ]
 TEST_SHARE = 0.2
+# Statuses of orders that are still open and can yet be cancelled.
+OPEN_STATUSES = ["pending", "processing"]
 
 
 def order_features(orders: DataFrame, customers: DataFrame, source_orders: DataFrame) -> DataFrame:
@@ -52,6 +55,8 @@ def order_features(orders: DataFrame, customers: DataFrame, source_orders: DataF
     bucket = F.pmod(F.xxhash64("id"), F.lit(1000))
     return joined.select(
         "id",
+        "customer_id",
+        F.lower(F.trim(F.col("status"))).alias("status"),
         (F.lower(F.trim(F.col("status"))) == "cancelled").cast("double").alias("label"),
         F.when(bucket < int(TEST_SHARE * 1000), "test").otherwise("train").alias("split"),
         F.coalesce(F.col("total_amount").cast("double"), F.lit(0.0)).alias("amount"),
@@ -124,3 +129,35 @@ def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
     ).write.parquet(path)
     features = spark.read.parquet(path)
     return evaluate(train(features), features)
+
+
+def score_open_orders(features: DataFrame, max_iter: int = 50) -> DataFrame:
+    """Fit on settled orders and score every open one.
+
+    Open orders are left out of training, since their label is not known yet;
+    every open order is scored, whichever split its id hashes to.  Scoring is
+    a map-only pass over the features, so it grows with the orders without a
+    shuffle.
+    """
+    is_open = F.col("status").isin(OPEN_STATUSES)
+    model = train(features.filter(~is_open), max_iter)
+    return (
+        model.transform(features.filter(is_open))
+        .select(
+            "id",
+            "customer_id",
+            "status",
+            vector_to_array("probability")[1].alias("cancel_probability"),
+        )
+    )
+
+
+def order_cancellation_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellation probability for each open lake order, for downstream use."""
+    path = f"{run_folder(spark, 'cancellation-scores')}/features"
+    order_features(
+        cdc_jobs.current_orders(spark, folder),
+        cdc_jobs.current_customers(spark, folder),
+        read_table(spark, folder, "shop_orders"),
+    ).write.parquet(path)
+    return score_open_orders(spark.read.parquet(path))
