@@ -14,6 +14,7 @@ comes back is one bit for each hash: does an earlier document have it?
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,7 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.llm.shared import documents, small_side, stored
+from lakeshift.llm.shared import documents, stored
+from lakeshift.session import checkpoint_root
 
 LENGTH, PIECE = 50, 16
 #: Bytes of text in a batch; a longer text is a batch of its own.
@@ -90,6 +92,14 @@ def batches(docs: DataFrame) -> DataFrame:
     return packed.select(F.monotonically_increasing_id().alias("batch"), "ids", "texts")
 
 
+def in_buckets(packed: DataFrame, buckets: int) -> DataFrame:
+    """Store batches by bucket, so that joins on ``batch`` later move the other side only and never the texts."""
+    spark, name = packed.sparkSession, f"text_batches_{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}"
+    packed.write.bucketBy(buckets, "batch").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def _stretch_hashes(text: Stretches) -> tuple[np.ndarray, np.ndarray]:
     """(unit, hash): the first 24 bits of a stretch's hash tell its piece."""
     return text.piece & _POSITION, (text.piece >> np.uint64(40) << np.uint64(40)) | (text.whole >> np.uint64(24))
@@ -201,18 +211,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     anything from each other.  A document without an id is kept whole and
     takes nothing from others.
     """
-    packed = stored(batches(docs), "text-batches")
+    packed = in_buckets(batches(docs), buckets=max(12, docs.count() // 10_000))
     # A unit gets the hashes of a few batches' worth of text.
     units = max(16, packed.count() // 4)
     whole = _ask(packed, lambda ids, texts: _whole(_texts(ids, texts), units), ["ids", "texts"], "stretches")
-    packed = packed.join(small_side(whole, 2_000), "batch", "left")
+    packed = packed.join(whole.hint("shuffle_hash"), "batch", "left")
 
     def edges(ids, texts, answers) -> Hashes:
         found = _texts(ids, texts)
         return _edges(found, _whole(found, units), answers, units)[0]
 
     strings = _ask(packed, edges, ["ids", "texts", "stretches"], "strings")
-    packed = packed.join(small_side(strings, 2_000), "batch", "left")
+    packed = packed.join(strings.hint("shuffle_hash"), "batch", "left")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
