@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lakeshift.llm.shared import documents
+from lakeshift.llm.shared import documents, stored
 
 WINDOW = 3
 #: A line break that a line with something on it follows.
@@ -25,56 +25,68 @@ _break = re.compile(BREAK)
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, starts): the first lines of each document's windows that occurred before."""
-    lines = docs.select("doc_id", F.transform(F.split("text", BREAK), lambda x: F.btrim(x, F.lit(" \t\r\n\x0b\f"))).alias("lines"))
+    """(found_in, version, starts): the first lines of each document's windows that occurred before.
+
+    ``version`` is a hash of the text, which tells texts with one id apart.
+    """
+    trimmed = F.transform(F.split("text", BREAK), lambda x: F.btrim(x, F.lit(" \t\r\n\x0b\f")))
+    lines = docs.select("doc_id", F.xxhash64("text").alias("version"), trimmed.alias("lines"))
     last = F.size("lines") - WINDOW
     hashed = F.transform(
         F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get("lines", i + k) for k in range(WINDOW)])
     )
-    windows = lines.where(last >= 0).select("doc_id", F.posexplode(hashed).alias("line", "window"))
-    at = F.struct("doc_id", "line")
+    windows = lines.where(last >= 0).select("doc_id", "version", F.posexplode(hashed).alias("line", "window"))
+    at = F.struct("doc_id", "version", "line")
     first = windows.groupBy("window").agg(F.min(at).alias("first"), F.count("*").alias("times")).where("times > 1")
-    later = windows.join(first.select("window", "first"), "window").where(at > F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("line").alias("starts"))
+    # Read back from storage, both sides of the join are plain shuffles, which Spark can split at a very common window.
+    later = windows.join(stored(first.select("window", "first"), "repeated-windows"), "window").where(at > F.col("first"))
+    return later.groupBy(F.col("doc_id").alias("found_in"), "version").agg(F.collect_set("line").alias("starts"))
 
 
-_WITHOUT = StructType([StructField("text", StringType()), StructField("n_lines", LongType()), StructField("n_removed", LongType())])
+_WITHOUT = StructType([StructField("text", StringType()), StructField("n_removed", LongType())])
 
 
 @F.pandas_udf(_WITHOUT)
 def without_windows(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-    """Each text without the lines of the windows that begin at ``starts``, and its line counts."""
+    """Each text without the lines of the windows that begin at ``starts``, and how many lines these are."""
     rows = []
     for text, first in zip(texts, starts):
-        lines = _break.split(text) if text else []
+        if first is None:
+            rows.append((None, 0))
+            continue
+        lines = _break.split(text)
         keep = np.ones(len(lines), bool)
-        if first is not None:
-            for k in range(WINDOW):
-                keep[np.asarray(first, int) + k] = False
-            text = "\n".join(line for line, kept in zip(lines, keep) if kept)
-        rows.append((text, len(lines), int((~keep).sum())))
-    return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed"])
+        for k in range(WINDOW):
+            keep[np.asarray(first, int) + k] = False
+        rows.append(("\n".join(line for line, kept in zip(lines, keep) if kept), int((~keep).sum())))
+    return pd.DataFrame(rows, columns=["text", "n_removed"])
 
 
 def _deduplicated(docs: DataFrame) -> DataFrame:
-    """(doc, result): each document as it came, and its new text with counts."""
-    found = repeated_windows(docs).withColumnRenamed("doc_id", "found_in")
+    """(doc, text, n_removed): each document as it came, its new text, and how many lines went."""
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
-    joined = rows.join(found, F.col("doc.doc_id") == F.col("found_in"), "left")
-    return joined.select("doc", without_windows(F.col("doc.text"), F.col("starts")).alias("result"))
+    same = (F.col("doc.doc_id") == F.col("found_in")) & (F.xxhash64("doc.text") == F.col("version"))
+    joined = rows.join(repeated_windows(docs), same, "left")
+    # Texts that keep all their lines don't go through Python.
+    changed = F.col("starts").isNotNull()
+    cut = joined.select("doc", changed.alias("changed"), without_windows(F.when(changed, F.col("doc.text")), F.col("starts")).alias("cut"))
+    return cut.select("doc", F.when(F.col("changed"), F.col("cut.text")).otherwise(F.col("doc.text")).alias("text"), "cut.n_removed")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text`` and ``n_chars`` brought up to date.
 
     Null texts and texts of fewer than three lines stay as they are.
-    Documents without an id are left whole.  Repeated rows of one id count as
-    one document.  A document of which nothing is left keeps an empty text.
+    Documents without an id are left whole.  Repeated rows count as one
+    document.  A document of which nothing is left keeps an empty text.
     """
-    new = {"text": F.col("result.text"), "n_chars": F.length("result.text").cast("long")}
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return _deduplicated(docs).select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without repeated passages, its lines, and how many of them went."""
-    return _deduplicated(documents(spark, folder).select("doc_id", "text")).select(F.col("doc.doc_id").alias("doc_id"), "result.*")
+    """Every document's text without repeated passages, the lines it had, and how many of them went."""
+    n_lines = F.when(F.length("doc.text") > 0, F.size(F.split("doc.text", BREAK))).otherwise(0).cast("long")
+    return _deduplicated(documents(spark, folder).select("doc_id", "text")).select(
+        F.col("doc.doc_id").alias("doc_id"), "text", n_lines.alias("n_lines"), "n_removed"
+    )
