@@ -2,7 +2,7 @@
 
 Two documents share a string of 50 bytes exactly where they share one of its
 minimisers.  So each text is cut into stretches of neighbouring strings that
-have their smallest 16-byte piece in common.  Equal strings then always lie in
+have their smallest 24-byte piece in common.  Equal strings then always lie in
 stretches with the same piece, and whole stretches can be compared by one
 hash.  Only where stretches differ around a common piece are their single
 strings compared, which happens at the edges of repeated passages.
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from lakeshift.llm.shared import documents, stored
 from lakeshift.session import checkpoint_root
 
-LENGTH, PIECE = 50, 16
+LENGTH = 50
+#: Bits of a stretch's hash that tell its piece; the others tell the whole stretch.
+PIECE_BITS = np.uint64(28)
 #: Bytes of text in a batch; a longer text is a batch of its own.
 BATCH_BYTES = 4 << 20
 
@@ -48,10 +50,11 @@ class Stretches:
         values = np.frombuffer(data, np.uint8).astype(np.uint64)
         for width in (1, 2, 4):
             values = values[:-width] | (values[width:] << np.uint64(8 * width))
-        pieces = _mix(values[:-8], values[8:])
-        self.halves = _mix(pieces[:-16], pieces[16:])
+        sixteen = _mix(values[:-8], values[8:])
+        self.halves = _mix(sixteen[:-16], sixteen[16:])
+        pieces = _mix(sixteen[:-8], values[16:])
         least = (pieces & ~_POSITION) | np.arange(len(pieces), dtype=np.uint64)
-        for step in (1, 2, 4, 8, 16, 3):  # the least of 35 neighbours
+        for step in (1, 2, 4, 8, 11):  # the least of 27 neighbours
             least = np.minimum(least[:-step], least[step:])
         at = (least & _POSITION).astype(np.int64)
         self.first = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1])
@@ -101,8 +104,9 @@ def in_buckets(packed: DataFrame, buckets: int) -> DataFrame:
 
 
 def _stretch_hashes(text: Stretches) -> tuple[np.ndarray, np.ndarray]:
-    """(unit, hash): the first 24 bits of a stretch's hash tell its piece."""
-    return text.piece & _POSITION, (text.piece >> np.uint64(40) << np.uint64(40)) | (text.whole >> np.uint64(24))
+    """(unit, hash): the first bits of a stretch's hash tell its piece."""
+    rest = np.uint64(64) - PIECE_BITS
+    return text.piece & _POSITION, (text.piece >> rest << rest) | (text.whole >> PIECE_BITS)
 
 
 class Hashes:
@@ -145,7 +149,7 @@ def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     new = np.ones(len(value), bool)
     new[1:] = value[1:] != value[:-1]
     least = docs[order][new][np.cumsum(new) - 1]
-    piece = value >> np.uint64(40)
+    piece = value >> (np.uint64(64) - PIECE_BITS)
     edge = np.ones(len(value), bool)
     edge[1:] = piece[1:] != piece[:-1]
     kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(edge))[np.cumsum(edge) - 1]
@@ -211,7 +215,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     anything from each other.  A document without an id is kept whole and
     takes nothing from others.
     """
-    packed = in_buckets(batches(docs), buckets=max(12, docs.count() // 10_000))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    packed = in_buckets(batches(docs), buckets=max(12, size // (2 * BATCH_BYTES)))
     # A unit gets the hashes of a few batches' worth of text.
     units = max(16, packed.count() // 4)
     whole = _ask(packed, lambda ids, texts: _whole(_texts(ids, texts), units), ["ids", "texts"], "stretches")
