@@ -13,20 +13,22 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import pandas_udf
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from lakeshift.llm.shared import documents
 
 #: A piece longer than this many characters is encoded as a tree of leaves of at most this length.
 LEAF_CHARS = 4096
+#: Rows encoded or decoded before they are sent on.
+ROWS_AT_A_TIME = 256
 
 #: How byte-level BPE splits text into pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -120,31 +122,44 @@ def _loaded(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+def _add_column(df: DataFrame, name: str, kind: DataType, source: str, convert: Callable[[list], pa.Array]) -> DataFrame:
+    """Add ``name``, which ``convert`` makes from the values of ``source``, a few rows at a time.
+
+    Tokens take more memory than their text, so no task holds those of a whole batch.
+    """
+    others = df.drop(name)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                rows = batch.slice(start, ROWS_AT_A_TIME)
+                new = convert(rows.column(source).to_pylist())
+                yield pa.RecordBatch.from_arrays([*rows.columns, new], names=[*rows.schema.names, name])
+
+    return others.mapInArrow(add, StructType([*others.schema.fields, StructField(name, kind)]))
+
+
 def with_tokens(df: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``token_ids`` (array<int>) of ``text`` by the vocabulary file at a path that every executor has.
 
-    A null text counts as empty and has no tokens.
+    A null text counts as empty and has no tokens.  A column ``token_ids`` that was there goes.
     """
 
-    @pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(texts: list) -> pa.Array:
         coder = _loaded(vocabulary)
-        for batch in texts:
-            yield pd.Series([coder.encode(t or "") for t in batch], dtype=object)
+        return pa.array([coder.encode(t or "") for t in texts], pa.list_(pa.int32()))
 
-    return df.withColumn("token_ids", encode("text"))
+    return _add_column(df, "token_ids", ArrayType(IntegerType()), "text", encode)
 
 
 def with_decoded(df: DataFrame, vocabulary: str) -> DataFrame:
-    """Add ``decoded``: the text that ``token_ids`` stand for."""
+    """Add ``decoded``: the text that ``token_ids`` stand for; empty for null ids."""
 
-    @pandas_udf("string")
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(ids: list) -> pa.Array:
         coder = _loaded(vocabulary)
-        for batch in ids:
-            yield pd.Series([coder.decode(list(i)) for i in batch], dtype=object)
+        return pa.array([coder.decode(i or []) for i in ids], pa.string())
 
-    return df.withColumn("decoded", decode("token_ids"))
+    return _add_column(df, "decoded", StringType(), "token_ids", decode)
 
 
 def default_vocabulary() -> str:
@@ -159,7 +174,7 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): ids count as decimals joined by commas."""
-    coded = with_decoded(with_tokens(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    coded = with_decoded(with_tokens(docs.select("doc_id", "text"), vocabulary).drop("text"), vocabulary)
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
