@@ -300,6 +300,8 @@ class VersionedCatalog:
         self._load()
         self._writable(ref)
         schema = self.schema(table)
+        if len(df.columns) != len(schema.fields):
+            raise VersionError(f"{table} has {len(schema.fields)} columns, not {len(df.columns)}")
         cast = df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
         sid = self._new_id(table)
         path = self._data_path(table, "rows", sid)
@@ -344,7 +346,11 @@ class VersionedCatalog:
         staged = self._data_path(table, "staged", self._new_id(table))
         hit.write.parquet(staged)
         hit = self.spark.read.parquet(staged)
-        sid = self.commit_changes(table, hit.drop(*ROW_ID).withColumns(assignments), hit, at, ref)
+        types = {f.name: f.dataType for f in self.schema(table).fields}
+        if unknown := set(assignments) - set(types):
+            raise VersionError(f"{table} has no column {', '.join(sorted(unknown))}")
+        changed = hit.drop(*ROW_ID).withColumns({c: value.cast(types[c]) for c, value in assignments.items()})
+        sid = self.commit_changes(table, changed, hit, at, ref)
         self._delete(staged)
         return sid
 
@@ -469,10 +475,10 @@ class VersionedCatalog:
         """Expire snapshots committed before ``older_than``, keeping the newest
         ``retain_last`` and every ref head; returns the expired ids.
 
-        A survivor whose lineage holds an expired snapshot is first rewritten
-        as a full state, with row identities kept, into a new folder; its
-        record is then swapped to that folder in one metadata commit, and only
-        then are the folders that no surviving snapshot needs deleted.
+        The oldest survivor above an expired snapshot is first rewritten as a
+        full state, with row identities kept, into a new folder, and its record
+        swapped to that folder; later survivors build on it.  Only then are the
+        folders that no surviving snapshot needs deleted.
         Parent links stay, so merge bases are still found.
         """
         self._load()
@@ -491,18 +497,17 @@ class VersionedCatalog:
             if any(x.snapshot_id in doomed_ids for x in self._lineage(table, s.snapshot_id)[1:]):
                 path = self._data_path(table, "rows", s.snapshot_id)
                 self._read_with_ids(table, s.snapshot_id).write.parquet(path)
-                rewrites.append((s, path))
+                rewrites.append(s)
+                self._commit_snapshot(
+                    Snapshot(**{**s.__dict__, "is_full": True, "rows_path": path, "removed_path": None, "version": s.version + 1})
+                )
         still_needed = set()
-        for s, path in rewrites:
-            self._commit_snapshot(
-                Snapshot(**{**s.__dict__, "is_full": True, "rows_path": path, "removed_path": None, "version": s.version + 1})
-            )
         for s in doomed:
             self._commit_snapshot(Snapshot(**{**s.__dict__, "expired": True, "version": s.version + 1}))
         for s in self._snapshots:
             if s.table == table and not s.expired:
                 still_needed.update(p for p in (s.rows_path, s.removed_path) if p)
-        old_paths = {p for s, _ in rewrites for p in (s.rows_path, s.removed_path) if p}
+        old_paths = {p for s in rewrites for p in (s.rows_path, s.removed_path) if p}
         old_paths |= {p for s in doomed for p in (s.rows_path, s.removed_path) if p}
         for p in old_paths - still_needed:
             self._delete(p)

@@ -82,3 +82,24 @@ def test_compact_then_expire_keeps_every_ref(spark, cat):
 )
 def test_jobs_match_reference_sql(spark, sf001, duck_for, job, sql):
     assert_same_rows(job(spark, sf001), duck_for(sf001), sql)
+
+
+def test_unsafe_writes_are_refused_and_expiry_rewrites_once(spark, tmp_path, monkeypatch):
+    cat = VersionedCatalog(spark, str(tmp_path / "safe"))
+    cat.create_table("t", "id bigint, amount decimal(5,2)")
+    at = datetime.datetime(2024, 1, 1)
+    with pytest.raises(VersionError):
+        cat.append("t", spark.range(2), at)
+    for day in range(5):
+        cat.append("t", spark.range(2).select("id", F.lit(day).alias("amount")), at + datetime.timedelta(days=day))
+    with pytest.raises(VersionError):
+        cat.update("t", {"price": F.lit(1)}, F.col("id") == 1, at + datetime.timedelta(days=6))
+    cat.update("t", {"amount": F.lit("7.5")}, F.col("id") == 1, at + datetime.timedelta(days=6))
+    before = sorted(map(repr, cat.read("t").collect()))
+    reads = []
+    read = cat._read_with_ids
+    monkeypatch.setattr(cat, "_read_with_ids", lambda *a: reads.append(a) or read(*a))
+    assert cat.expire_snapshots("t", at + datetime.timedelta(days=2), retain_last=1) == [1, 2]
+    assert len(reads) == 1
+    assert sorted(map(repr, cat.read("t").collect())) == before
+    assert cat.read("t", snapshot_id=3).count() == 6
