@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 MAX_NAME_BYTES = 64
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def utc_year(ts: Column) -> Column:
-    """Calendar year of a timestamp in UTC, whatever the session time zone."""
-    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
-    return F.year(F.date_from_unix_date(days))
+    """Calendar year of a timestamp in UTC."""
+    return F.year(utc_date(ts))
 
 
 def string_partition(value: Column) -> Column:

@@ -48,6 +48,12 @@ def as_bigint(v: Column, path: str) -> Column:
     return F.when(is_integer(v, path), F.try_variant_get(v, path, "bigint"))
 
 
+def as_time(v: Column, path: str) -> Column:
+    """Integer epoch milliseconds as a timestamp, NULL when they are no time in the years 1 to 9999."""
+    ms = as_bigint(v, path)
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(ms))
+
+
 def exact_decimal(text: Column, precision: int, scale: int) -> tuple[Column, Column]:
     """(value, ok) for a decimal text converted to DECIMAL(precision, scale).
 

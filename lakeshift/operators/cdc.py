@@ -115,11 +115,8 @@ def _typed(v: Column, path: str, dtype: str) -> tuple[Column, Column]:
         return F.timestamp_micros(vf.as_bigint(v, path)), missing | vf.is_integer(v, path)
     if dtype.startswith("decimal"):
         p, s = (int(x) for x in dtype[len("decimal(") : -1].split(","))
-        k = vf.kind(v, path)
-        text = F.when(
-            (k == F.lit("STRING")) | k.startswith("DECIMAL") | (k == F.lit("BIGINT")),
-            vf.as_string(v, path),
-        )
+        # Decimals are sent as strings; a JSON number may have lost digits on its way.
+        text = F.when(vf.kind(v, path) == F.lit("STRING"), vf.as_string(v, path))
         value, ok = vf.exact_decimal(text, p, s)
         return F.when(~missing, value), missing | ok
     if dtype == "string":
@@ -166,7 +163,7 @@ def decode_with_reason(records: DataFrame, spec: TableSpec, keep_image: bool = F
     shape_ok = F.coalesce(shape_ok, F.lit(False))
 
     typed_cols = []
-    converts = F.lit(True)
+    converts = vf.is_missing(v, "$.ts_ms") | vf.as_time(v, "$.ts_ms").isNotNull()
     for name, dtype in spec.columns[1:]:
         value, ok = _typed(v, f"$.after.{name}", dtype)
         typed_cols.append(F.when(~is_delete, value).cast(dtype).alias(name))
@@ -200,7 +197,7 @@ def decode_with_reason(records: DataFrame, spec: TableSpec, keep_image: bool = F
         "timestamp",
         op.alias("op"),
         vf.as_bigint(v, "$.source.lsn").alias("lsn"),
-        F.timestamp_millis(F.try_variant_get(v, "$.ts_ms", "bigint")).alias("ts"),
+        vf.as_time(v, "$.ts_ms").alias("ts"),
         key_id.alias(spec.key),
         *typed_cols,
         reason.alias("reason"),

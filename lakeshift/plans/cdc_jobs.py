@@ -5,12 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.operators import cdc
+from lakeshift.functions.partition_values import utc_year
+from lakeshift.operators import cdc, layout
+from lakeshift.session import run_folder
 from lakeshift.sources import read_table
 
+# The time whose UTC year each lake table is partitioned by.
+YEAR_OF = {"orders": "order_date", "customers": "created_at", "products": "created_at"}
+
+
+def lake_layout(table: str) -> tuple[list, list[tuple[str, str]]]:
+    """Routing columns of a lake table, and their stored types."""
+    year = layout.year_of(YEAR_OF[table]), ("_p_year", "int")
+    parts = {
+        "orders": [year, (layout.value_of("status"), ("_p_status", "string"))],
+        "customers": [year],
+        "products": [(layout.value_of("category"), ("_p_category", "string")), year],
+    }[table]
+    return [p for p, _ in parts], [t for _, t in parts]
+
 
 def change_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "change_events", spread=True)
+    return read_table(spark, folder, "change_events")
 
 
 def decode_order_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,10 +62,43 @@ def current_products(spark: SparkSession, folder: str) -> DataFrame:
     return current_table(spark, folder, cdc.PRODUCTS)
 
 
+def sync_table(spark: SparkSession, folder: str, spec: cdc.TableSpec, out: str | None = None) -> DataFrame:
+    """Replay one table's topic into a stored lake table and return its current rows.
+
+    Under ``out`` (a new folder), ``table`` holds the partitioned lake table
+    and ``quarantine`` the malformed records with their reason.  The table
+    keeps ``op``, ``lsn`` and ``offset`` of the last change applied to each
+    id; a deleted id stays as a row with op 'd', which the result leaves out.
+    The input alone decides what is written, so a rerun gives the same tables.
+    """
+    out = out or run_folder(spark, f"{spec.table}-sync")
+    records = change_records(spark, folder)
+    cdc.quarantine(records, [spec]).write.parquet(f"{out}/quarantine")
+    state = cdc.latest_changes(cdc.decode_changes(records, spec), spec)
+    parts, types = lake_layout(spec.table)
+    layout.write_partitioned(state, f"{out}/table", parts)
+    return layout.read_partitioned(spark, f"{out}/table", state.schema, types).filter(F.col("op") != "d").select(*spec.names)
+
+
+def sync_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Lake orders, partitioned by UTC year of order_date, then status."""
+    return sync_table(spark, folder, cdc.ORDERS, out)
+
+
+def sync_customers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Lake customers, partitioned by UTC year of created_at."""
+    return sync_table(spark, folder, cdc.CUSTOMERS, out)
+
+
+def sync_products(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Lake products, partitioned by category, then UTC year of created_at."""
+    return sync_table(spark, folder, cdc.PRODUCTS, out)
+
+
 def revenue_by_year_status(orders: DataFrame) -> DataFrame:
     """Order count and exact revenue per order year and status (status as stored)."""
     return orders.groupBy(
-        F.year("order_date").alias("order_year"), F.col("status")
+        utc_year(F.col("order_date")).alias("order_year"), F.col("status")
     ).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("total_amount").cast("decimal(22,2)").alias("revenue"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.functions.buckets import ordered_bucket
+from lakeshift.functions.partition_values import utc_date
 from lakeshift.operators import cdc
 from lakeshift.operators.capture import capture_changes, snapshot_records
 from lakeshift.operators.sequence import ordered_sequence
@@ -55,13 +56,16 @@ def orders_changed_since(spark: SparkSession, folder: str, position: int | None
     """Net order changes after log position ``position``: 'upsert' with the row, or 'delete'.
 
     An id has a change after the position exactly when its winning change does,
-    since the winner has the id's greatest lsn.
+    since the winner has the id's greatest lsn.  Without a position, and none
+    in the log before the default cut-off, every id has changed.
     """
     spec = cdc.ORDERS
     ch = cdc.decode_changes(change_records(spark, folder), spec)
     if position is None:
         position = position_before(ch, POSITION_CUTOFF_DEFAULT)
-    latest = cdc.latest_changes(ch, spec).filter(F.col("lsn") > F.lit(position))
+    latest = cdc.latest_changes(ch, spec)
+    if position is not None:
+        latest = latest.filter(F.col("lsn") > F.lit(position))
     deleted = F.col("op") == "d"
     return latest.select(
         F.when(deleted, F.lit("delete")).otherwise(F.lit("upsert")).alias("change"),
@@ -79,7 +83,7 @@ def approx_distinct_changed_keys(spark: SparkSession, folder: str) -> DataFrame:
     sketch's exact coupon-list mode.
     """
     ev = valid_events(change_records(spark, folder)).filter(F.col("op") != "r")
-    return ev.groupBy("table_name", F.to_date("ts").alias("day")).agg(
+    return ev.groupBy("table_name", utc_date(F.col("ts")).alias("day")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("id", 14)).cast("double").alias("changed_ids")
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions import variant_fields as vf
 from lakeshift.functions.buckets import ordered_bucket
+from lakeshift.functions.partition_values import utc_date
 from lakeshift.operators import cdc
 from lakeshift.operators.sequence import ordered_sequence
 from lakeshift.plans.cdc_jobs import change_records
@@ -99,7 +100,7 @@ def _lag_seconds() -> F.Column:
 def lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per table and arrival day: events, mean and greatest lag, and lags over one hour."""
     ev = valid_events(change_records(spark, folder)).withColumn("lag", _lag_seconds())
-    return ev.groupBy("table_name", F.to_date("timestamp").alias("day")).agg(
+    return ev.groupBy("table_name", utc_date(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.avg("lag").alias("avg_lag_s"),
         F.max("lag").alias("max_lag_s"),
@@ -129,9 +130,9 @@ def hot_keys(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
 def change_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and arrival day: records, tombstones, quarantined, repeats, late and ops."""
     records = change_records(spark, folder)
-    day = F.to_date("timestamp").alias("day")
+    day = utc_date(F.col("timestamp")).alias("day")
     v = vf.parse("value")
-    ts = F.timestamp_millis(F.when(vf.is_integer(v, "$.ts_ms"), vf.as_bigint(v, "$.ts_ms")))
+    ts = vf.as_time(v, "$.ts_ms")
     base = records.select(
         "topic",
         day,
@@ -165,7 +166,7 @@ def change_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     quarantined = reduce(DataFrame.unionByName, bad).groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("quarantined")
     )
-    ev = valid_events(records).select("topic", F.to_date("timestamp").alias("day"), "op")
+    ev = valid_events(records).select("topic", utc_date(F.col("timestamp")).alias("day"), "op")
     ops = ev.groupBy("topic", "day").agg(
         F.count(F.when(F.col("op") == "c", 1)).alias("creates"),
         F.count(F.when(F.col("op") == "u", 1)).alias("updates"),

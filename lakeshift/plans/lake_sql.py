@@ -26,3 +26,14 @@ SELECT "offset", key, value, topic, "partition", "timestamp"
 FROM relay_messages
 WHERE "timestamp" >= (SELECT max("timestamp") FROM relay_messages) - INTERVAL 24 HOURS
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH o AS (
+  SELECT customer_id, total_amount, CAST(date_trunc('month', order_date) AS DATE) AS month,
+         MIN(CAST(date_trunc('month', order_date) AS DATE)) OVER (PARTITION BY customer_id) AS cohort
+  FROM ({CURRENT_ORDERS_SQL}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), sizes AS (SELECT cohort, COUNT(DISTINCT customer_id) AS n FROM o GROUP BY cohort)
+SELECT o.cohort, CAST(datediff('month', o.cohort, month) AS INT), ANY_VALUE(n), COUNT(DISTINCT customer_id), COUNT(*),
+       CAST(SUM(total_amount) AS DECIMAL(22,2))
+FROM o JOIN sizes ON o.cohort = sizes.cohort GROUP BY o.cohort, month
+"""

@@ -43,9 +43,11 @@ def event_retention(spark: SparkSession, folder: str, as_of=None, out: str | Non
     return spark.read.parquet(out)
 
 
-def message_relay(spark: SparkSession, folder: str, out: str | None = None, print_rows: int = 20) -> DataFrame:
+def message_relay(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the two-stage relay over the landing topic; return the target records."""
     out = out or run_folder(spark, "relay")
-    paths = relay.RelayPaths(folder, "relay_messages.parquet", os.path.join(out, "target"), os.path.join(out, "_checkpoints"))
-    relay.run_relay(spark, paths, print_rows)
+    # A pattern, since a stream takes a single file only that way; it matches a folder of files too.
+    landing_path = f"{folder.rstrip('/')}/relay_messages.parquet*"
+    paths = relay.RelayPaths(landing_path, *(os.path.join(out, part) for part in ("target", "printed", "_checkpoints")))
+    relay.run_relay(spark, paths)
     return relay.target_records(spark, paths)

@@ -119,15 +119,16 @@ def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
 
     The features are written once to the lake's shared folder, so the
     training passes and the evaluation read them instead of replaying the
-    change log again.
+    change log again.  Open orders are left out, since nobody knows yet how
+    they end.
     """
     path = f"{run_folder(spark, 'cancellation-features')}/features"
     order_features(
-        cdc_jobs.current_orders(spark, folder),
-        cdc_jobs.current_customers(spark, folder),
+        cdc_jobs.sync_orders(spark, folder),
+        cdc_jobs.sync_customers(spark, folder),
         read_table(spark, folder, "shop_orders"),
     ).write.parquet(path)
-    features = spark.read.parquet(path)
+    features = spark.read.parquet(path).filter(~F.col("status").isin(OPEN_STATUSES))
     return evaluate(train(features), features)
 
 
@@ -156,8 +157,8 @@ def order_cancellation_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Cancellation probability for each open lake order, for downstream use."""
     path = f"{run_folder(spark, 'cancellation-scores')}/features"
     order_features(
-        cdc_jobs.current_orders(spark, folder),
-        cdc_jobs.current_customers(spark, folder),
+        cdc_jobs.sync_orders(spark, folder),
+        cdc_jobs.sync_customers(spark, folder),
         read_table(spark, folder, "shop_orders"),
     ).write.parquet(path)
     return score_open_orders(spark.read.parquet(path))

@@ -60,7 +60,7 @@ def customer_lake_seed(spark: SparkSession, folder: str, at: datetime.datetime |
 
 
 def stream_sync(
-    spark: SparkSession, landed_dir: str, root: str, checkpoint_dir: str, max_files: int = 1
+    spark: SparkSession, landed_dir: str, root: str, checkpoint_dir: str, max_files: int = 1000
 ) -> VersionedCatalog:
     """Run the streaming sync of the landed change records available now; returns the lake catalog."""
     cat = VersionedCatalog(spark, root)

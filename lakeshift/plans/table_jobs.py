@@ -93,7 +93,7 @@ def partition_pruned_read(
 def decoded_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Decode the raw zone once; write the quarantine beside it; return the decoded lines."""
     out = out or run_folder(spark, "raw-ingest")
-    lines = read_table(spark, folder, "raw_event_lines", spread=True)
+    lines = read_table(spark, folder, "raw_event_lines")
     raw_zone.decode_lines(lines).write.mode("errorifexists").parquet(f"{out}/decoded")
     decoded = spark.read.parquet(f"{out}/decoded")
     decoded.filter(F.col("reason").isNotNull()).select("path", "line_no", "table_name", "reason").write.mode(

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from lakeshift.operators import cdc
 from lakeshift.operators.versioned import MAIN, ROW_ID, UTC, VersionedCatalog
-from lakeshift.sources import spread_splits
 
 POSITION = ["lsn", "offset", "timestamp"]
 STATE_COLUMNS = [("op", "string"), ("lsn", "bigint"), ("offset", "bigint"), ("timestamp", "timestamp")]
@@ -78,8 +77,10 @@ def apply_changes(
     newer = winners.join(old, spec.key, "left").filter(
         F.col("_old_pos").isNull() | (F.struct(*[F.col(c) for c in POSITION]) > F.col("_old_pos"))
     )
-    # One aggregate gives both counts; the removal and the addition are then
-    # written straight from the (deterministic) decision.
+    # The decision is made and written once; counts, removal and addition read it.
+    decided = f"{cat.staging_root()}/decided-{os.urandom(8).hex()}"
+    newer.write.parquet(decided)
+    newer = spark.read.schema(newer.schema).parquet(decided)
     c = newer.agg(F.count(F.lit(1)).alias("added"), F.count("_origin").alias("removed")).first()
     removed_ids = newer.filter(F.col("_origin").isNotNull()).select(*ROW_ID)
     added = newer.drop("_old_pos", *ROW_ID)
@@ -125,9 +126,8 @@ def apply_records(
     at = at or datetime.datetime.now(UTC)
     spark = cat.spark
     staged = f"{cat.staging_root()}/batch-{batch_id}-{os.urandom(4).hex()}"
-    # A micro-batch of few files is few splits: deal it over all cores once,
-    # and keep it for the three per-table decodes.
-    records = spread_splits(records).persist(StorageLevel.MEMORY_AND_DISK)
+    # Kept for the three per-table decodes.
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     decoded = {}
     for spec in cdc.SHOP_TABLES.values():
         path = f"{staged}/{spec.table}"
@@ -148,7 +148,7 @@ def apply_records(
     cat.clear_staging()
 
 
-def record_stream(spark: SparkSession, landed: str, max_files: int = 1) -> DataFrame:
+def record_stream(spark: SparkSession, landed: str, max_files: int = 1000) -> DataFrame:
     """Landed change records (a folder or a glob of folders) as a stream, oldest files first,
     ``max_files`` files per micro-batch."""
     schema = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
@@ -157,9 +157,12 @@ def record_stream(spark: SparkSession, landed: str, max_files: int = 1) -> DataF
 
 def run_sync(
     spark: SparkSession, cat: VersionedCatalog, landed_dir: str, checkpoint_dir: str, with_counts: bool = True,
-    max_files: int = 1, timeout_s: int = 1800,
+    max_files: int = 1000,
 ) -> None:
-    """Drain the landed records available now into the lake tables, resuming from the checkpoint."""
+    """Drain the landed records available now into the lake tables, resuming from the checkpoint.
+
+    Returns when all of them are applied; a failure of the stream is raised.
+    """
     ensure_tables(cat, with_counts=with_counts)
     quarantine_dir = f"{cat.root}/_quarantine"
 
@@ -174,7 +177,4 @@ def run_sync(
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination(timeout_s)
-    q.stop()
-    if q.exception() is not None:
-        raise q.exception()
+    q.awaitTermination()

@@ -24,23 +24,25 @@ TARGET_SCHEMA = "offset bigint, key binary, value string, topic string, partitio
 
 @dataclass
 class RelayPaths:
-    """Where the relay reads, writes and keeps its checkpoints."""
+    """What the relay reads, and where it writes, prints and keeps its checkpoints.
 
-    landing_dir: str
-    landing_glob: str
+    ``landing`` is a folder of files, or a pattern of files or folders; None for
+    a source that options alone describe, such as a message broker.
+    """
+
+    landing: str | None
     target_dir: str
+    printed_dir: str
     checkpoint_dir: str
 
 
-def landing_stream(spark: SparkSession, paths: RelayPaths, max_files: int = 1000) -> DataFrame:
+def landing_stream(spark: SparkSession, path: str | None, source_format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """The landing topic as an unbounded stream, from its first retained record."""
-    schema = spark.read.parquet(os.path.join(paths.landing_dir, paths.landing_glob)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", paths.landing_glob)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(paths.landing_dir)
-    )
+    options = options or {}
+    stream = spark.readStream.format(source_format).options(**options)
+    if path is None:
+        return stream.load()
+    return stream.schema(spark.read.format(source_format).options(**options).load(path).schema).load(path)
 
 
 def relay_stage(landing: DataFrame, target_topic: str = "target") -> DataFrame:
@@ -55,37 +57,29 @@ def relay_stage(landing: DataFrame, target_topic: str = "target") -> DataFrame:
     )
 
 
-def run_relay(spark: SparkSession, paths: RelayPaths, print_rows: int = 20, timeout_s: int = 600) -> None:
-    """Run both stages until the landing topic is drained (``availableNow``)."""
-    write = (
-        relay_stage(landing_stream(spark, paths))
-        .writeStream.queryName("relay_landing_to_target")
-        .format("parquet")
-        .option("path", paths.target_dir)
-        .option("checkpointLocation", os.path.join(paths.checkpoint_dir, "landing_to_target"))
+def run_relay(spark: SparkSession, paths: RelayPaths, source_format: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Run both stages until all that the landing topic holds now has passed; a failure is raised.
+
+    The second stage prints every target record, unchanged, as a line of JSON
+    in ``printed_dir``.
+    """
+    landing = landing_stream(spark, paths.landing, source_format, options)
+    target = spark.readStream.schema(TARGET_SCHEMA)
+    _drain(relay_stage(landing), "landing_to_target", "parquet", paths.target_dir, paths.checkpoint_dir)
+    _drain(target.parquet(paths.target_dir), "print_target", "json", paths.printed_dir, paths.checkpoint_dir)
+
+
+def _drain(stream: DataFrame, name: str, sink_format: str, out: str, checkpoint_dir: str) -> None:
+    (
+        stream.writeStream.queryName(f"relay_{name}")
+        .format(sink_format)
+        .option("path", out)
+        .option("checkpointLocation", os.path.join(checkpoint_dir, name))
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    write.awaitTermination(timeout_s)
-    write.stop()
-    if write.exception() is not None:
-        raise write.exception()
-    printer = (
-        spark.readStream.schema(TARGET_SCHEMA)
-        .parquet(paths.target_dir)
-        .writeStream.queryName("relay_print_target")
-        .format("console")
-        .option("truncate", "false")
-        .option("numRows", print_rows)
-        .option("checkpointLocation", os.path.join(paths.checkpoint_dir, "print_target"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    printer.awaitTermination(timeout_s)
-    printer.stop()
-    if printer.exception() is not None:
-        raise printer.exception()
 
 
 def target_records(spark: SparkSession, paths: RelayPaths) -> DataFrame:

@@ -1,15 +1,17 @@
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.operators import cdc
-from lakeshift.plans import cdc_jobs, cdc_sql
+from lakeshift.plans import cdc_jobs, cdc_sql, changefeed_jobs, changelog_jobs
 from tests.helpers import assert_same_rows
 
 CASES = [
     (cdc_jobs.order_revenue_by_year_status, cdc_sql.ORDER_REVENUE_BY_YEAR_STATUS_SQL),
-    (cdc_jobs.current_orders, cdc_sql.CURRENT_ORDERS_SQL),
-    (cdc_jobs.current_customers, cdc_sql.CURRENT_CUSTOMERS_SQL),
-    (cdc_jobs.current_products, cdc_sql.CURRENT_PRODUCTS_SQL),
+    (cdc_jobs.sync_orders, cdc_sql.CURRENT_ORDERS_SQL),
+    (cdc_jobs.sync_customers, cdc_sql.CURRENT_CUSTOMERS_SQL),
+    (cdc_jobs.sync_products, cdc_sql.CURRENT_PRODUCTS_SQL),
     (cdc_jobs.decode_order_events, cdc_sql.ORDER_EVENTS_SQL),
     (cdc_jobs.quarantine_records, cdc_sql.QUARANTINE_SQL),
     (cdc_jobs.allowlisted_records, cdc_sql.ALLOWLIST_SQL),
@@ -42,8 +44,6 @@ def _order(op, oid, lsn, amount='"10.00"', status='"pending"', before=None):
 
 
 def test_decode_reasons_and_apply_order(spark):
-    import datetime
-
     t = datetime.datetime(2024, 1, 1)
     topic = "cdc.public.orders"
     rows = [
@@ -73,8 +73,6 @@ def test_decode_reasons_and_apply_order(spark):
 
 
 def test_replay_ignores_copies_and_order(spark):
-    import datetime
-
     t = datetime.datetime(2024, 1, 1)
     topic = "cdc.public.orders"
     rows = [(topic, 0, i, t, '{"id":1}', _order("u", 1, i, amount=f'"{i}.00"')) for i in range(1, 6)]
@@ -82,3 +80,32 @@ def test_replay_ignores_copies_and_order(spark):
     b = cdc.replay_topic(_records(spark, list(reversed(rows)) + rows[:2]), cdc.ORDERS)
     assert a.collect() == b.collect()
     assert a.select(F.col("total_amount").cast("string")).first()[0] == "5.00"
+
+
+def test_sync_writes_table_quarantine_and_positions(spark, tmp_path):
+    """Made-up changes: a live order, a deleted one, an amount sent as a number, a time out of range."""
+    t = datetime.datetime(2024, 1, 1)
+    late = _order("c", 4, 8).replace('"ts_ms":1700000000000', '"ts_ms":9000000000000000000')
+    values = [(1, _order("c", 1, 5)), (2, _order("c", 2, 6)), (2, _order("d", 2, 7)), (3, _order("c", 3, 8, amount="10.5")), (4, late)]
+    values = [(key, v.replace("1700000000000}", "1720000000000}")) for key, v in values]
+    rows = [("cdc.public.orders", 0, i, t, f'{{"id":{key}}}', v) for i, (key, v) in enumerate(values)]
+    _records(spark, rows).write.parquet(str(tmp_path / "change_events.parquet"))
+    runs = [cdc_jobs.sync_orders(spark, str(tmp_path), str(tmp_path / out)).collect() for out in ("a", "b")]
+    assert runs[0] == runs[1] and [r.id for r in runs[0]] == [1]
+    assert (tmp_path / "a" / "table" / "_p_year=2023" / "_p_status=vpending").is_dir()
+    stored = spark.read.parquet(str(tmp_path / "a" / "table"))
+    assert {(r.id, r.op, r.lsn) for r in stored.collect()} == {(1, "c", 5), (2, "d", 7)}
+    bad = spark.read.parquet(str(tmp_path / "a" / "quarantine")).collect()
+    assert {(r.offset, r.reason) for r in bad} == {(3, cdc.BAD_VALUE), (4, cdc.BAD_VALUE)}
+    # No change precedes the default cut-off: all of them are new.
+    assert changefeed_jobs.orders_changed_since(spark, str(tmp_path), None).count() == 2
+
+
+def test_years_and_days_are_utc_in_any_session(spark, sf001):
+    jobs = [cdc_jobs.order_revenue_by_year_status, changelog_jobs.lag_by_day]
+    expected = [sorted(map(repr, job(spark, sf001).collect())) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert [sorted(map(repr, job(spark, sf001).collect())) for job in jobs] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

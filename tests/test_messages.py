@@ -61,10 +61,11 @@ def test_decode_edge_cases(spark):
     [
         (lake_jobs.orders_enriched_with_customers, lake_sql.ORDERS_ENRICHED_SQL),
         (lake_jobs.dashboard_revenue_by_customer_status, lake_sql.DASHBOARD_REVENUE_SQL),
+        (lake_jobs.customer_cohort_retention, lake_sql.COHORT_RETENTION_SQL),
         (message_jobs.topic_replay, lake_sql.TOPIC_REPLAY_SQL),
         (message_jobs.event_retention, lake_sql.EVENT_RETENTION_SQL),
     ],
-    ids=["enriched", "dashboard", "replay", "retention"],
+    ids=["enriched", "dashboard", "cohorts", "replay", "retention"],
 )
 def test_matches_reference_sql(spark, sf001, duck_for, job, sql):
     assert_same_rows(job(spark, sf001), duck_for(sf001), sql)
@@ -80,9 +81,10 @@ def test_replay_is_in_log_order_and_bounded(spark, sf001):
 def test_relay_resumes_and_replays(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "odd")
     landing = _landing_rows(folder)
+    message_jobs.landing(spark, folder).repartition(3).write.parquet(str(tmp_path / "landing"))  # a table of several files
     start = datetime.datetime.now(datetime.timezone.utc)
-    paths = relay.RelayPaths(folder, "relay_messages.parquet", str(tmp_path / "target"), str(tmp_path / "ckpt"))
-    relay.run_relay(spark, paths, print_rows=1)
+    paths = relay.RelayPaths(str(tmp_path / "landing"), *(str(tmp_path / p) for p in ("target", "printed", "ckpt")))
+    relay.run_relay(spark, paths)
     end = datetime.datetime.now(datetime.timezone.utc)
     first = relay.target_records(spark, paths).collect()
     assert len(first) == len(landing)
@@ -90,12 +92,14 @@ def test_relay_resumes_and_replays(spark, data_root, tmp_path):
         if r.value is not None:
             ms = int(r.value[len("[processed@"):r.value.index("]")])
             assert start.timestamp() * 1000 - 1000 <= ms <= end.timestamp() * 1000 + 1000
+    printed = spark.read.schema(relay.TARGET_SCHEMA).json(paths.printed_dir).select("offset", "value").collect()
+    assert sorted(printed, key=repr) == sorted(first, key=repr)
     # Restart on the same checkpoint: nothing is lost or repeated.
-    relay.run_relay(spark, paths, print_rows=1)
+    relay.run_relay(spark, paths)
     assert relay.target_records(spark, paths).count() == len(landing)
     # A new checkpoint and target replay everything from the start.
-    again = relay.RelayPaths(folder, "relay_messages.parquet", str(tmp_path / "target2"), str(tmp_path / "ckpt2"))
-    relay.run_relay(spark, again, print_rows=1)
+    again = relay.RelayPaths(f"{folder}/relay_messages.parquet*", *(str(tmp_path / p) for p in ("target2", "printed2", "ckpt2")))
+    relay.run_relay(spark, again)
     strip = sorted(
         ((r.offset, None if r.value is None else r.value[r.value.index("]"):]) for r in relay.target_records(spark, again).collect()),
         key=repr,
