@@ -91,19 +91,21 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Strings longer than their declared limit, with their length in characters."""
+    """Strings longer than their declared limit, with their length in characters; each table is read once."""
     parts = []
     for name, limits in MAX_LENGTH.items():
-        df = read_table(spark, folder, name)
-        for col, n in limits.items():
-            parts.append(
-                df.filter(F.length(col) > n).select(
-                    F.lit(name).alias("table_name"),
-                    F.col("id").cast("bigint").alias("id"),
-                    F.lit(col).alias("column_name"),
-                    F.length(col).cast("bigint").alias("size"),
-                )
-            )
+        too_long = F.array(
+            *[
+                F.when(F.length(c) > n, F.struct(F.lit(c).alias("column_name"), F.length(c).cast("bigint").alias("size")))
+                for c, n in limits.items()
+            ]
+        )
+        found = read_table(spark, folder, name).select(
+            F.lit(name).alias("table_name"),
+            F.col("id").cast("bigint").alias("id"),
+            F.explode(F.array_compact(too_long)).alias("found"),
+        )
+        parts.append(found.select("table_name", "id", "found.*"))
     return C.union_all(parts)
 
 

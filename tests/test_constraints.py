@@ -70,3 +70,8 @@ def test_audited_load_writes_clean_tables_and_can_fail(spark, data_root, tmp_pat
     if quarantine.count():
         with pytest.raises(C.LoadRulesBroken):
             J.audited_load(spark, folder, str(tmp_path / "again"), fail_on_violation=True)
+
+
+def test_length_check_reads_each_table_once(spark, sf001):
+    plan = J.check_type_bounds(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 3
