@@ -1,15 +1,15 @@
 """Removing passages that repeat across documents, by windows of three lines.
 
-Every three consecutive lines make a window.  Of equal windows in the whole
-corpus the first one, by document id and line, stays; the lines of all later
-ones go.  Overlapping windows merge, so a long repeated passage goes as a
-whole.  Blank lines belong to the line before them.
+Long lines are first cut into sentences, and each sentence counts as a line,
+so a passage is also found inside a paragraph.  Every three consecutive lines
+make a window.  Of equal windows in the whole corpus the first one, by
+document id and line, stays; the lines of all later ones go.  Overlapping
+windows merge, so a long repeated passage goes as a whole.  Blank lines belong
+to the line before them.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,16 @@ from lakeshift.llm.shared import documents, stored
 WINDOW = 3
 #: A line break that a line with something on it follows.
 BREAK = r"\n(?=[ \t\r\x0B\f]*[^ \t\r\x0B\f\n])"
-_break = re.compile(BREAK)
+#: Characters that a sentence has at least; shorter ones, such as initials, stay with their neighbours.
+SENTENCE = 20
+#: The places between lines and between the sentences of a line.  Only the text close by decides, so equal passages are cut alike.
+CUT = (
+    r"(?<=\n)(?=[ \t\r\x0B\f]*[^ \t\r\x0B\f\n])"
+    r"|(?<=[.!?][ \t])(?<=[^.!?\n]{%d,%d}..)(?=[^\n]{%d})"
+    r"|(?<=。|！|？|。 |！ |？ )(?! )(?<=[^。！？\n]{%d,%d}[。！？] ?)(?=[^\n]{%d})"
+    # A lookbehind measures in UTF-16 units, of which a character has one or two.
+    % ((SENTENCE, 2 * SENTENCE, SENTENCE) * 2)
+)
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -29,7 +38,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     ``version`` is a hash of the text, which tells texts with one id apart.
     """
-    trimmed = F.transform(F.split("text", BREAK), lambda x: F.btrim(x, F.lit(" \t\r\n\x0b\f")))
+    trimmed = F.transform(F.split("text", CUT), lambda x: F.btrim(x, F.lit(" \t\r\n\x0b\f")))
     lines = docs.select("doc_id", F.xxhash64("text").alias("version"), trimmed.alias("lines"))
     last = F.size("lines") - WINDOW
     hashed = F.transform(
@@ -48,17 +57,29 @@ _WITHOUT = StructType([StructField("text", StringType()), StructField("n_removed
 
 @F.pandas_udf(_WITHOUT)
 def without_windows(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-    """Each text without the lines of the windows that begin at ``starts``, and how many lines these are."""
+    """Each text, given in pieces, without the windows that begin at ``starts``, and how many lines went as a whole."""
     rows = []
-    for text, first in zip(texts, starts):
+    for pieces, first in zip(texts, starts):
         if first is None:
             rows.append((None, 0))
             continue
-        lines = _break.split(text)
-        keep = np.ones(len(lines), bool)
+        keep = np.ones(len(pieces), bool)
         for k in range(WINDOW):
             keep[np.asarray(first, int) + k] = False
-        rows.append(("\n".join(line for line, kept in zip(lines, keep) if kept), int((~keep).sum())))
+        left, n_removed, line_left = [], 0, False
+        for i, (piece, kept) in enumerate(zip(pieces, keep)):
+            ends = i == len(pieces) - 1 or piece.endswith("\n")
+            if kept:
+                left.append(piece)
+                line_left = True
+            elif ends and line_left:
+                left[-1] = left[-1].rstrip(" \t") + "\n"
+            if ends:
+                n_removed += not line_left
+                line_left = False
+        text = "".join(left)
+        # What parted the last piece from those that went goes too.
+        rows.append((text if keep[-1] else text.removesuffix("\n"), n_removed))
     return pd.DataFrame(rows, columns=["text", "n_removed"])
 
 
@@ -69,14 +90,14 @@ def _deduplicated(docs: DataFrame) -> DataFrame:
     joined = rows.join(repeated_windows(docs), same, "left")
     # Texts that keep all their lines don't go through Python.
     changed = F.col("starts").isNotNull()
-    cut = joined.select("doc", changed.alias("changed"), without_windows(F.when(changed, F.col("doc.text")), F.col("starts")).alias("cut"))
+    cut = joined.select("doc", changed.alias("changed"), without_windows(F.when(changed, F.split("doc.text", CUT)), F.col("starts")).alias("cut"))
     return cut.select("doc", F.when(F.col("changed"), F.col("cut.text")).otherwise(F.col("doc.text")).alias("text"), "cut.n_removed")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text`` and ``n_chars`` brought up to date.
 
-    Null texts and texts of fewer than three lines stay as they are.
+    Null texts and texts of fewer than three lines or sentences stay as they are.
     Documents without an id are left whole.  Repeated rows count as one
     document.  A document of which nothing is left keeps an empty text.
     """
@@ -85,7 +106,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without repeated passages, the lines it had, and how many of them went."""
+    """Every document's text without repeated passages, the lines it had, and how many of them went as a whole."""
     n_lines = F.when(F.length("doc.text") > 0, F.size(F.split("doc.text", BREAK))).otherwise(0).cast("long")
     return _deduplicated(documents(spark, folder).select("doc_id", "text")).select(
         F.col("doc.doc_id").alias("doc_id"), "text", n_lines.alias("n_lines"), "n_removed"

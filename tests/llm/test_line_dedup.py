@@ -39,3 +39,22 @@ def test_matches_brute_force(spark):
     assert [r["text"] for r in result if r["doc_id"] == 100] == [None]
     assert all(r["n_chars"] == len(r["text"]) for r in result if r["text"])
     assert remove_repeated_lines(docs.where("false")).count() == 0
+
+
+def test_passages_inside_long_lines(spark):
+    said = "The first part is long enough. Then comes the second part, also long. At last the third part ends it. 最後にもう一つ、とても長くて意味のない文がここに書かれています。"
+    rows = [
+        (1, f"A story of its own begins here. {said}この文書だけにある、ほかのどこにも書かれていない長い文です。"),
+        (2, f"Another line\nSome other words stand before it 😀 now. {said}\nThe end"),
+        (3, f"{said} Words that only this text has at its end."),
+        (4, f"Signed by J. R. R. Smith\n{said}"),
+        (5, "Also signed by J. R. R. Smith"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_lines(docs).collect()} == {
+        1: rows[0][1],
+        2: "Another line\nSome other words stand before it 😀 now.\nThe end",
+        3: "Words that only this text has at its end.",
+        4: "Signed by J. R. R. Smith",
+        5: rows[4][1],
+    }
