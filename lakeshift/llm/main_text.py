@@ -32,6 +32,8 @@ from lakeshift.llm.shared import small_side, stored, table
 RUN, COVERED = 6, 0.5
 
 MAIN, OPEN, FRAME = 0, 1, 2
+#: While a page is read: framing by its name only, and articles inside such framing.
+NAMED, HELD = 3, 4
 
 _UNSEEN = frozenset("script style noscript template svg head iframe object select textarea button".split())
 _FRAMING = frozenset("nav footer aside form menu dialog".split())
@@ -40,21 +42,27 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-#: Words in class, id or role that name framing.
-_FRAMING_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu|"
+_FRAMING_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"social|sponsor\w*|subscribe|toolbar|widget)"
+)
+_PLAIN_WORD = r"(?:area|bar|block|box|container|list|section|site|wrapper)"
+#: Whole names in class, id or role that mean framing: "cookie-notice" does, "has-sidebar" does not.
+_FRAMING_NAME = re.compile(
+    rf"(?:^|\s)(?:{_PLAIN_WORD}[_-])?{_FRAMING_WORD}(?:[_-](?:{_FRAMING_WORD}|{_PLAIN_WORD}))*(?:$|\s)", re.IGNORECASE
 )
 
 
 class _Blocks(HTMLParser):
-    """Splits a page into blocks (kind, text)."""
+    """Splits a page into blocks (kind, text).  Names of the elements at ``trusted`` positions do not count."""
 
-    def __init__(self):
+    def __init__(self, trusted: frozenset[tuple[int, int]] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int | None]] = []  # (tag, kind): kind None is unseen
+        self.trusted = trusted
+        self.holders: set[tuple[int, int]] = set()  # positions of the outermost named framing around articles
+        # (tag, kind, position of the outermost named framing): kind None is unseen
+        self.open: list[tuple[str, int | None, tuple[int, int] | None]] = []
         self.names: Counter[str] = Counter()  # tags in ``open``
         self.blocks: list[tuple[int, str]] = []
         self.parts: list[str] = []
@@ -66,7 +74,7 @@ class _Blocks(HTMLParser):
             self.blocks.append((self.open[-1][1] if self.open else OPEN, text))
 
     def close_element(self) -> str:
-        tag, _ = self.open.pop()
+        tag = self.open.pop()[0]
         self.names[tag] -= 1
         return tag
 
@@ -79,18 +87,22 @@ class _Blocks(HTMLParser):
             return
         if tag not in _INLINE:
             self.end_block()
-        kind = self.open[-1][1] if self.open else OPEN
+        _, kind, holder = self.open[-1] if self.open else ("", OPEN, None)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         if kind is not None:
             if tag in _UNSEEN or hidden:
                 kind = None
-            elif kind == FRAME or tag in _FRAMING or (tag == "header" and kind != MAIN):
+            elif kind == FRAME or tag in _FRAMING or (tag == "header" and kind not in (MAIN, HELD)):
                 kind = FRAME
-            elif tag not in ("html", "body") and _FRAMING_NAME.search(names):
-                kind = FRAME
-            elif tag in _ARTICLE:
-                kind = MAIN
+            else:
+                named = tag not in ("html", "body") and self.getpos() not in self.trusted and _FRAMING_NAME.search(names)
+                if tag in _ARTICLE and not (named and kind == NAMED):
+                    kind = MAIN if holder is None else HELD
+                    if holder is not None:
+                        self.holders.add(holder)
+                elif named:
+                    kind, holder = NAMED, holder or self.getpos()
         if tag in _INLINE:
             # Inline elements are often left open; only those that change the kind are followed.
             if kind == (self.open[-1][1] if self.open else OPEN):
@@ -99,7 +111,7 @@ class _Blocks(HTMLParser):
         elif tag in ("p", "li") and self.open and self.open[-1][0] == tag:
             self.close_element()
             return self.handle_starttag(tag, attrs)
-        self.open.append((tag, kind))
+        self.open.append((tag, kind, holder))
         self.names[tag] += 1
 
     def handle_endtag(self, tag):
@@ -116,12 +128,20 @@ class _Blocks(HTMLParser):
 
 
 def page_blocks(html: str | None) -> list[tuple[int, str]]:
-    """(kind, text) of each block of a page in order, with character references decoded and white space made single."""
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+    """(kind, text) of each block of a page in order, with character references decoded and white space made single.
+
+    A name makes framing of an element with articles in it only if the page has at least as much text elsewhere.
+    """
+    trusted: frozenset[tuple[int, int]] = frozenset()
+    while True:
+        parser = _Blocks(trusted)
+        parser.feed(html or "")
+        parser.close()
+        parser.end_block()
+        held = sum(len(text) for kind, text in parser.blocks if kind == HELD)
+        if held <= sum(len(text) for kind, text in parser.blocks if kind in (MAIN, OPEN)):
+            return [(min(kind, FRAME), text) for kind, text in parser.blocks]
+        trusted |= parser.holders
 
 
 def _suffixes(blocks: list[tuple[int, str]]) -> np.ndarray:

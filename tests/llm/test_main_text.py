@@ -14,6 +14,18 @@ def test_article_without_its_framing():
     assert main_text(page_blocks(PAGE), frozenset()) == "Fish & chips\n\nFirst line and more\n\nSecond <b>\n\nOne\n\nTwo"
 
 
+def test_names_alone_do_not_hide_an_article():
+    story = "<h1>Title</h1><p>The story itself</p>"
+    comments = '<div id="comments"><article class="comment-body">Nice!</article></div>'
+    for page in (
+        f'<div class="site has-sidebar"><article class="post type-post tag-search">{story}</article></div>',
+        f'<article class="post comments-open">{story}</article>{comments}',
+        f'<article class="search">{story}</article>',
+        f'<div class="site sidebar"><div class="ad">Buy</div><article>{story}</article>{comments}</div>',
+    ):
+        assert main_text(page_blocks(page), frozenset()) == "Title\n\nThe story itself"
+
+
 def test_pages_without_article_lose_what_the_site_repeats(spark):
     menu = "<div>Start News Sport Weather Culture Travel Contact</div>"
     rows = [(i, f"https://a.example/{i}", f"<body>{menu}<div>Story {i} tells of {i * 7} things that are {i * 13} years old</div>") for i in range(5)]
