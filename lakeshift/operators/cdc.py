@@ -126,7 +126,9 @@ def _typed(v: Column, path: str, dtype: str) -> tuple[Column, Column]:
     raise ValueError(f"unsupported column type {dtype}")
 
 
-def decode_with_reason(records: DataFrame, spec: TableSpec, keep_image: bool = False) -> DataFrame:
+def decode_with_reason(
+    records: DataFrame, spec: TableSpec, keep_image: bool = False, keep_malformed: bool = False
+) -> DataFrame:
     """Decode every non-tombstone record of ``spec``'s topic, with a reason when it fails.
 
     Output columns: the record columns ``topic, partition, offset, timestamp``,
@@ -134,7 +136,8 @@ def decode_with_reason(records: DataFrame, spec: TableSpec, keep_image: bool = F
     valid change; else not_json, wrong_shape or bad_value, first that applies).
     Image columns are NULL for deletes.  With ``keep_image``, ``image`` holds
     the after-image (the before-image for a delete) as JSON text, its values
-    exactly as sent.
+    exactly as sent.  With ``keep_malformed``, ``key`` and ``value`` hold the
+    record's own text where it has a reason, else NULL.
     """
     src = records.filter((F.col("topic") == F.lit(spec.topic)) & F.col("value").isNotNull())
     parsed = src.select(
@@ -144,6 +147,7 @@ def decode_with_reason(records: DataFrame, spec: TableSpec, keep_image: bool = F
         "timestamp",
         vf.parse("value").alias("_v"),
         vf.parse("key").alias("_k"),
+        *(["key", "value"] if keep_malformed else []),
     )
     v, k = F.col("_v"), F.col("_k")
     op = vf.as_string(v, "$.op")
@@ -190,6 +194,9 @@ def decode_with_reason(records: DataFrame, spec: TableSpec, keep_image: bool = F
         out_cols.append("image")
         image = F.when(is_delete, vf.field(v, "$.before")).otherwise(vf.field(v, "$.after"))
         extra.append(F.to_json(image).alias("image"))
+    if keep_malformed:
+        out_cols += ["key", "value"]
+        extra += [F.when(reason.isNotNull(), F.col(c)).alias(c) for c in ("key", "value")]
     decoded = parsed.select(
         "topic",
         "partition",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,9 +32,11 @@ def local_session(app: str = "lakeshift", cores: int = 8, shuffle_partitions: in
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set a fresh scratch one only if unset."""
+    """The shared checkpoint folder.  Only a local session may leave it unset; it gets a fresh scratch one."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="lakeshift-ckpt-", dir="/tmp")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -50,11 +53,5 @@ def lake_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the lake root for one run of a job."""
-    base = lake_root(spark)
-    if "://" in base and not base.startswith("file:"):
-        import uuid
-
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    os.makedirs(base.replace("file:", ""), exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base.replace("file:", ""))
+    """A new folder name under the lake root for one run of a job; Spark makes the folder when it writes."""
+    return f"{lake_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
