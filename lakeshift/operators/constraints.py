@@ -1,9 +1,8 @@
 """Load rules over source tables: not-null, primary key / unique, foreign key, length.
 
 ``audit`` evaluates every rule of a table in one pass: key rules first become
-flags through an aggregate of the repeated values joined back by value
-(AQE broadcasts that side only when it measures small, and splits a hot key
-in the join), then one projection builds the array of broken rules per row.
+flags through an aggregate of the repeated values, stored and joined back by
+value, then one projection builds the array of broken rules per row.
 Exploding it gives the quarantine; rows with none are the clean table.
 """
 
@@ -15,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift.session import run_folder
+
 NOT_NULL = "not_null"
 PRIMARY_KEY = "primary_key"
 UNIQUE = "unique"
@@ -50,18 +51,39 @@ def missing_references(df: DataFrame, column: str, ref: DataFrame, ref_column: s
     return df.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
-def _flag_join(df: DataFrame, keys: DataFrame, column: str, flag: str) -> DataFrame:
-    return df.join(keys.select(column).withColumn(flag, F.lit(True)), column, "left")
+#: Rows without a value are spread over this many groups in a join by that value.
+SPREAD = 1024
+
+
+def _flag_join(df: DataFrame, keys: DataFrame, column: str, flag: str, staging: str) -> DataFrame:
+    """``df`` with ``flag`` true where ``column`` is among ``keys``.
+
+    The keys are stored first: a join of two plain shuffles is one that Spark
+    can split at a value that very many rows have, unlike one above an
+    aggregate.  Rows with NULL match nothing and are spread, not gathered.
+    """
+    path = f"{staging}/{flag}"
+    keys.select(F.col(column).alias("_key"), F.lit(0).cast("bigint").alias("_group"), F.lit(True).alias(flag)).write.parquet(path)
+    found = df.sparkSession.read.parquet(path)
+    group = F.when(F.col(column).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(SPREAD))).otherwise(F.lit(0))
+    spread = df.withColumn("_spread", group)
+    return spread.join(found, (F.col(column) == F.col("_key")) & (F.col("_spread") == F.col("_group")), "left").drop("_key", "_group", "_spread")
+
 
+def with_broken_rules(df: DataFrame, rules: TableRules, staging: str | None = None) -> DataFrame:
+    """``df`` plus ``_broken``: array of (rule, column_name) structs this row breaks.
 
-def with_broken_rules(df: DataFrame, rules: TableRules) -> DataFrame:
-    """``df`` plus ``_broken``: array of (rule, column_name) structs this row breaks."""
+    Key rules store the repeated or referenced values under ``staging`` (default:
+    a new folder), which must stay until the result is written.
+    """
     flagged = df
+    if rules.unique or rules.foreign_keys:
+        staging = staging or run_folder(df.sparkSession, "rule-keys")
     for c in rules.unique:
-        flagged = _flag_join(flagged, repeated_values(df, c), c, f"_dup_{c}")
+        flagged = _flag_join(flagged, repeated_values(df, c), c, f"_dup_{c}", staging)
     for c, (ref, ref_col) in rules.foreign_keys.items():
         present = ref.select(F.col(ref_col).alias(c)).filter(F.col(c).isNotNull()).distinct()
-        flagged = flagged.join(present.withColumn(f"_ref_{c}", F.lit(True)), c, "left")
+        flagged = _flag_join(flagged, present, c, f"_ref_{c}", staging)
 
     def broken(rule: str, column: str, cond: Column) -> Column:
         return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
@@ -80,9 +102,9 @@ def with_broken_rules(df: DataFrame, rules: TableRules) -> DataFrame:
     return flagged.select(*[F.col(c) for c in df.columns], arr.alias("_broken"))
 
 
-def violations(df: DataFrame, rules: TableRules) -> DataFrame:
+def violations(df: DataFrame, rules: TableRules, staging: str | None = None) -> DataFrame:
     """One row per input row and broken rule: table_name, id, rule, column_name."""
-    return with_broken_rules(df, rules).select(
+    return with_broken_rules(df, rules, staging).select(
         F.lit(rules.name).alias("table_name"),
         F.col(rules.key).cast("bigint").alias("id"),
         F.explode("_broken").alias("_b"),

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshift.operators import cdc, layout
+from lakeshift.session import remove_folder
 
 MAIN = "main"
 QUARANTINE = "quarantine"
@@ -319,9 +320,3 @@ class VersionedLake:
             for s in states
         ]
         return reduce(DataFrame.union, counts).join(sizes, ["table_name", "snapshot_no"]).select("table_name", "snapshot_no", "rows", "files", "bytes")
-
-
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller wrote."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators import constraints as C
-from lakeshift.session import run_folder
+from lakeshift.operators.versioned import VersionedCatalog
+from lakeshift.session import remove_folder, run_folder
 from lakeshift.sources import read_table
 
 # Declared source limits in characters, and required columns, per source table.
@@ -119,10 +123,11 @@ def audited_load(
     the clean table are both read from it instead of re-running the rules.
     """
     out = out or run_folder(spark, "audited-load")
+    staging = f"{out}/_staging/{uuid.uuid4().hex}"
     quarantine_parts = []
     for name, (df, rules) in shop_rules(spark, folder).items():
-        flagged_path = f"{out}/_flagged/{name}"
-        C.with_broken_rules(df, rules).write.mode("overwrite").parquet(flagged_path)
+        flagged_path = f"{staging}/{name}"
+        C.with_broken_rules(df, rules, f"{staging}/{name}-keys").write.parquet(flagged_path)
         flagged = spark.read.parquet(flagged_path)
         flagged.filter(F.size("_broken") == 0).drop("_broken").write.mode("overwrite").parquet(f"{out}/clean/{name}")
         quarantine_parts.append(
@@ -133,11 +138,61 @@ def audited_load(
             ).select("table_name", "id", "_b.rule", "_b.column_name")
         )
     C.union_all(quarantine_parts).write.mode("overwrite").parquet(f"{out}/quarantine")
+    remove_folder(spark, staging)
     quarantine = spark.read.parquet(f"{out}/quarantine")
     if fail_on_violation and not quarantine.isEmpty():
         raise C.LoadRulesBroken(f"load rules broken; offending rows in {out}/quarantine")
     return quarantine
 
 
+def set_aside(cat: VersionedCatalog, table: str, rules: C.TableRules, quarantine: str, at: datetime.datetime, ref: str) -> None:
+    """Take the rows of a table that break a rule off a branch, into ``quarantine``, each with the rules it breaks.
+
+    Only these rows are written, not the rows that stay.
+    """
+    path = f"{quarantine}/{table}"
+    flagged = C.with_broken_rules(cat.read_with_ids(table, ref), rules, f"{cat.staging_root()}/{table}-{uuid.uuid4().hex}")
+    flagged.where(F.size("_broken") > 0).withColumnRenamed("_broken", "broken_rules").write.parquet(path)
+    bad = cat.spark.read.parquet(path)
+    cat.commit_changes(table, cat.read(table, ref).limit(0), bad, at, ref, "delete")
+
+
+def publish_audited(cat: VersionedCatalog, rules: dict[str, C.TableRules], at: datetime.datetime, ref: str) -> list[str]:
+    """Merge a branch into main in one step, unless any of its rows breaks a rule."""
+    for table, its in rules.items():
+        staging = f"{cat.staging_root()}/{table}-{uuid.uuid4().hex}"
+        broken = C.violations(cat.read(table, ref), its, staging).groupBy("rule", "column_name").count().collect()
+        if broken:
+            found = ", ".join(f"{r['rule']} of {r['column_name']}: {r['count']}" for r in broken)
+            raise C.LoadRulesBroken(f"{table} on {ref} is not published; rows that break rules: {found}")
+    return cat.merge(ref, at)
+
+
+def audited_branch_publish(spark: SparkSession, folder: str, out: str | None = None, branch: str = "load") -> DataFrame:
+    """Load the source tables on a branch, set offending rows aside there, publish the rest; returns main's orders.
+
+    Customers and products are judged first, then orders against the customers
+    that are left.  ``<out>/quarantine/<table>`` holds the rows set aside, whole,
+    with their broken rules; main stays empty until one merge shows all tables.
+    """
+    out = out or run_folder(spark, "audited-publish")
+    cat = VersionedCatalog(spark, f"{out}/lake")
+    now = datetime.datetime.now(datetime.timezone.utc)
+    tables = shop_rules(spark, folder)
+    for name, (df, _) in tables.items():
+        cat.create_table(name, df.schema)
+    cat.create_branch(branch, now)
+    for name, (df, _) in tables.items():
+        cat.append(name, df, now, branch)
+    rules = {name: its for name, (_, its) in tables.items()}
+    for name in ("shop_customers", "shop_products", "shop_orders"):
+        for column, (_, key) in rules[name].foreign_keys.items():
+            rules[name].foreign_keys[column] = (cat.read("shop_customers", branch), key)
+        set_aside(cat, name, rules[name], f"{out}/quarantine", now, branch)
+    publish_audited(cat, rules, now, branch)
+    cat.clear_staging()
+    return cat.read("shop_orders")
+
+
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audited_load(spark, folder)

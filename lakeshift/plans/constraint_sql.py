@@ -60,3 +60,12 @@ UNION ALL SELECT 'shop_orders', id, 'primary_key', 'id' FROM shop_orders WHERE i
 UNION ALL SELECT 'shop_orders', id, 'foreign_key', 'customer_id' FROM (""" + CHECK_FOREIGN_KEY_SQL + """) f
 UNION ALL SELECT table_name, id, 'too_long', column_name FROM (""" + CHECK_TYPE_BOUNDS_SQL + """) t
 """
+
+AUDITED_PUBLISH_SQL = f"""
+WITH bad AS ({CONSTRAINT_AUDIT_SQL}), customers_left AS (
+  SELECT id FROM shop_customers WHERE id NOT IN (SELECT id FROM bad WHERE table_name = 'shop_customers' AND id IS NOT NULL)
+)
+SELECT * FROM shop_orders
+WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM bad WHERE table_name = 'shop_orders' AND id IS NOT NULL)
+  AND (customer_id IS NULL OR customer_id IN (SELECT id FROM customers_left))
+"""

@@ -10,6 +10,7 @@ from lakeshift.operators.versioned_lake import LakeError
 from lakeshift.plans import cdc_jobs
 from lakeshift.plans import lake_version_jobs as J
 from lakeshift.plans import lake_version_sql as S
+from lakeshift.streaming.lake_sync import sync_landed
 from tests.helpers import assert_same_rows, bag
 
 CASES = [
@@ -68,6 +69,27 @@ def test_rows_that_move_and_late_changes(spark, tmp_path):
     assert orders() == [(1, "back", 1970), (2, "again", 1971), (3, "new", 1970)]
 
 
+def test_stream_that_stops_and_repeats_a_batch(spark, tmp_path):
+    def land(name, *rows):
+        records(spark, *rows).coalesce(1).write.parquet(f"{tmp_path}/landed/{name}")
+
+    def sync():
+        sync_landed(spark, J.shop_lake(spark, f"{tmp_path}/lake"), f"{tmp_path}/landed/*", f"{tmp_path}/checkpoint")
+
+    broken = ("cdc.public.orders", 0, 99, None, '{"id":1}', "{not json")
+    land("a", record(10, "c", 1), broken, broken)
+    sync()
+    land("b", record(20, "u", 1, status="shipped"), record(21, "d", 2), ("cdc.public.customers", 0, 5, None, '{"id":7}', "[]"))
+    sync()
+    lake = J.shop_lake(spark, f"{tmp_path}/lake")
+    # The first batch comes once more, as after a failure between the lake's commit and the checkpoint's.
+    assert lake.apply(spark.read.parquet(f"{tmp_path}/landed/a"), "0") is None
+    sync()
+    assert [r.status for r in lake.read("orders").collect()] == ["shipped"]
+    found = lake.quarantined().select("delivery", "offset", "reason", "value").collect()
+    assert bag(found) == bag([("0", 99, "not_json", "{not json")] * 2 + [("1", 5, "wrong_shape", "[]")])
+
+
 def test_one_year_of_a_past_state_reads_its_folders_only(spark, tmp_path):
     lake = J.shop_lake(spark, str(tmp_path / "lake"))
     rows = [record(i, "c", i, i % 4 * YEAR) for i in range(40)]
