@@ -10,11 +10,14 @@ to the line before them.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from lakeshift.llm.shared import documents, stored
 
@@ -23,28 +26,64 @@ WINDOW = 3
 BREAK = r"\n(?=[ \t\r\x0B\f]*[^ \t\r\x0B\f\n])"
 #: Characters that a sentence has at least; shorter ones, such as initials, stay with their neighbours.
 SENTENCE = 20
-#: The places between lines and between the sentences of a line.  Only the text close by decides, so equal passages are cut alike.
-CUT = (
-    r"(?<=\n)(?=[ \t\r\x0B\f]*[^ \t\r\x0B\f\n])"
-    r"|(?<=[.!?][ \t])(?<=[^.!?\n]{%d,%d}..)(?=[^\n]{%d})"
-    r"|(?<=。|！|？|。 |！ |？ )(?! )(?<=[^。！？\n]{%d,%d}[。！？] ?)(?=[^\n]{%d})"
-    # A lookbehind measures in UTF-16 units, of which a character has one or two.
-    % ((SENTENCE, 2 * SENTENCE, SENTENCE) * 2)
-)
+_LATIN, _BLANKS = ".!?", " \t\r\n\x0b\f"
+#: Ends of lines and sentences, and what a line with something on it begins with.
+_marks = re.compile(r"[\n.!?。！？]").finditer
+_filled = re.compile(r"[ \t\r\x0B\f]*[^ \t\r\x0B\f\n]").match
+
+
+def pieces(text: str) -> list[str]:
+    """The sentences and lines of a text, which make it up again when joined.
+
+    A sentence ends where enough text stands before its end mark and after it.
+    Only the text close by decides, so equal passages are cut alike.
+    """
+    cuts = [0]
+    # Where the text since the last end of a line or sentence begins, for marks with and without blanks after them.
+    latin = other = 0
+    for mark in _marks(text):
+        at = mark.start()
+        char, after = text[at], at + 1
+        if char == "\n":
+            latin = other = after
+            if _filled(text, after):
+                cuts.append(after)
+            continue
+        if char in _LATIN:
+            long_enough, latin = at - latin >= SENTENCE, after
+            ends = long_enough and text[after : after + 1] in (" ", "\t")
+            after += 1
+        else:
+            long_enough, other = at - other >= SENTENCE, after
+            after += text.startswith(" ", after)
+            ends = long_enough and not text.startswith(" ", after)
+        if ends and after + SENTENCE <= len(text) and text.find("\n", after, after + SENTENCE) < 0:
+            cuts.append(after)
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def hashed_windows(texts: pd.Series) -> pd.Series:
+    """For each text, a hash of every three pieces that follow one another."""
+    rows = []
+    for text in texts:
+        parts = pieces(text or "")
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(p.strip(_BLANKS).encode()) for p in parts), np.uint64, len(parts))
+        windows = hashes[: max(0, len(parts) - WINDOW + 1)].copy()
+        for k in range(1, WINDOW):
+            windows = windows * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(windows)]
+            windows ^= windows >> np.uint64(32)
+        rows.append(windows.view(np.int64))
+    return pd.Series(rows, dtype=object)
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(found_in, version, starts): the first lines of each document's windows that occurred before.
+    """(found_in, version, starts): the first pieces of each text's windows that occurred before.
 
     ``version`` is a hash of the text, which tells texts with one id apart.
     """
-    trimmed = F.transform(F.split("text", CUT), lambda x: F.btrim(x, F.lit(" \t\r\n\x0b\f")))
-    lines = docs.select("doc_id", F.xxhash64("text").alias("version"), trimmed.alias("lines"))
-    last = F.size("lines") - WINDOW
-    hashed = F.transform(
-        F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get("lines", i + k) for k in range(WINDOW)])
-    )
-    windows = lines.where(last >= 0).select("doc_id", "version", F.posexplode(hashed).alias("line", "window"))
+    texts = stored(docs.select("doc_id", F.xxhash64("text").alias("version"), hashed_windows("text").alias("windows")), "window-hashes")
+    windows = texts.select("doc_id", "version", F.posexplode("windows").alias("line", "window"))
     at = F.struct("doc_id", "version", "line")
     first = windows.groupBy("window").agg(F.min(at).alias("first"), F.count("*").alias("times")).where("times > 1")
     # Read back from storage, both sides of the join are plain shuffles, which Spark can split at a very common window.
@@ -57,18 +96,19 @@ _WITHOUT = StructType([StructField("text", StringType()), StructField("n_removed
 
 @F.pandas_udf(_WITHOUT)
 def without_windows(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-    """Each text, given in pieces, without the windows that begin at ``starts``, and how many lines went as a whole."""
+    """Each text without the windows that begin at ``starts``, and how many lines went as a whole."""
     rows = []
-    for pieces, first in zip(texts, starts):
+    for text, first in zip(texts, starts):
         if first is None:
             rows.append((None, 0))
             continue
-        keep = np.ones(len(pieces), bool)
+        parts = pieces(text)
+        keep = np.ones(len(parts), bool)
         for k in range(WINDOW):
             keep[np.asarray(first, int) + k] = False
         left, n_removed, line_left = [], 0, False
-        for i, (piece, kept) in enumerate(zip(pieces, keep)):
-            ends = i == len(pieces) - 1 or piece.endswith("\n")
+        for i, (piece, kept) in enumerate(zip(parts, keep)):
+            ends = i == len(parts) - 1 or piece.endswith("\n")
             if kept:
                 left.append(piece)
                 line_left = True
@@ -90,7 +130,7 @@ def _deduplicated(docs: DataFrame) -> DataFrame:
     joined = rows.join(repeated_windows(docs), same, "left")
     # Texts that keep all their lines don't go through Python.
     changed = F.col("starts").isNotNull()
-    cut = joined.select("doc", changed.alias("changed"), without_windows(F.when(changed, F.split("doc.text", CUT)), F.col("starts")).alias("cut"))
+    cut = joined.select("doc", changed.alias("changed"), without_windows(F.when(changed, F.col("doc.text")), F.col("starts")).alias("cut"))
     return cut.select("doc", F.when(F.col("changed"), F.col("cut.text")).otherwise(F.col("doc.text")).alias("text"), "cut.n_removed")
 
 

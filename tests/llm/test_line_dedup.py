@@ -3,7 +3,7 @@
 import random
 import re
 
-from lakeshift.llm.line_dedup import WINDOW, remove_repeated_lines
+from lakeshift.llm.line_dedup import WINDOW, pieces, remove_repeated_lines
 
 
 def brute_force(rows):
@@ -58,3 +58,50 @@ def test_passages_inside_long_lines(spark):
         4: "Signed by J. R. R. Smith",
         5: rows[4][1],
     }
+
+
+def passages(draw):
+    """Made-up sentences, some of them too short to stand alone, in lines of several."""
+    word = lambda: draw.choice(["tree", "stone", "Dr. ", "água", "3.14", "🙂"])
+    say = lambda: " ".join(word() for _ in range(draw.choice([2, 5, 8]))) + draw.choice([". ", "! ", "?", ".\t", "。", "\n", "\n \n"])
+    return ["".join(say() for _ in range(draw.choice([2, 6, 9]))) for _ in range(12)]
+
+
+def cut_by_rule(text):
+    """The places between pieces, each judged by itself."""
+    cuts = []
+    for i in range(1, len(text)):
+        before, after = text[:i], text[i:]
+        line = before.endswith("\n") and re.match(r"[ \t]*[^ \t\n]", after)
+        room = re.match(r"[^\n]{20}", after)
+        latin = room and re.search(r"[^.!?\n。！？]*[^.!?\n]{20}[.!?][ \t]$", before)
+        other = room and not after.startswith(" ") and re.search(r"[^。！？\n]{20}[。！？] ?$", before)
+        if line or latin or other:
+            cuts.append(i)
+    return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+
+
+def test_sentences_match_brute_force(spark):
+    draw = random.Random(12)
+    some = passages(draw)
+    rows = [(i, "".join(draw.choices(some, k=draw.randrange(1, 5)))) for i in range(120)]
+    assert all(pieces(t) == cut_by_rule(t) for _, t in rows)
+    seen, expected = set(), {}
+    for i, text in rows:
+        parts = cut_by_rule(text)
+        windows = [tuple(p.strip() for p in parts[k : k + WINDOW]) for k in range(len(parts) - WINDOW + 1)]
+        gone = set()
+        for k, w in enumerate(windows):
+            gone |= set(range(k, k + WINDOW)) if w in seen else set()
+            seen.add(w)
+        expected[i] = "".join(p.strip() for k, p in enumerate(parts) if k not in gone)
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    blank = re.compile(r"\s")
+    assert {r["doc_id"]: blank.sub("", r["text"]) for r in found} == {i: blank.sub("", t) for i, t in expected.items()}
+
+
+def test_very_long_text_and_null(spark):
+    text = "".join(f"Sentence number {i} is only said once here. " for i in range(50_000))
+    found = remove_repeated_lines(spark.createDataFrame([(1, text), (2, None), (3, text[1000:])], "doc_id long, text string")).collect()
+    kept = {r["doc_id"]: r["text"] for r in found}
+    assert kept[1] == text and kept[2] is None and len(kept[3]) < 100
