@@ -431,25 +431,59 @@ class VersionedCatalog:
 
     # -- inspection ---------------------------------------------------------
 
-    def snapshots(self, table: str) -> DataFrame:
+    def _stored_meta(self, name: str, schema: str) -> DataFrame:
+        """A metadata table as stored, empty before the first commit."""
         self._load()
-        rows = sorted(
-            (s.snapshot_id, s.parent_id, s.committed_at, s.operation, s.total_rows)
-            for s in self._snapshots
-            if s.table == table
-        )
-        return self.spark.createDataFrame(
-            rows, "snapshot_id bigint, parent_id bigint, committed_at timestamp, operation string, total_rows bigint"
-        )
+        if not (self._snapshots if name == "snapshots" else self._refs):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._meta_path(name))
+
+    def snapshots(self, table: str) -> DataFrame:
+        records = self._stored_meta("snapshots", SNAPSHOT_SCHEMA).where(F.col("table") == table)
+        latest = records.groupBy("snapshot_id").agg(F.max_by(F.struct(*records.columns), "version").alias("s"))
+        return latest.select("s.snapshot_id", "s.parent_id", "s.committed_at", "s.operation", "s.total_rows")
 
     def history(self, table: str, ref: str = MAIN) -> DataFrame:
-        current = set(self.parent_chain(table, self.head(table, ref)))
-        rows = [
-            (r["made_current_at"], r["snapshot_id"], r["snapshot_id"] in current)
-            for r in self._refs
-            if r["ref"] == ref and r["table"] == table
-        ]
-        return self.spark.createDataFrame(rows, "made_current_at timestamp, snapshot_id bigint, is_current_ancestor boolean")
+        moves = self._stored_meta("refs", REF_SCHEMA).where((F.col("table") == table) & (F.col("ref") == ref))
+        current = F.coalesce(F.col("snapshot_id").isin(self.parent_chain(table, self.head(table, ref))), F.lit(False))
+        return moves.select("made_current_at", "snapshot_id", current.alias("is_current_ancestor"))
+
+    def _changes(self, table: str, snapshot_id: int | None, base: int | None) -> tuple[DataFrame, DataFrame] | None:
+        """(rows added, identities removed) since an ancestor; None if the state was rewritten as a whole in between."""
+        chain = self.parent_chain(table, snapshot_id)
+        since = [self.snapshot(table, s) for s in (chain[: chain.index(base)] if base is not None else chain)]
+        if any(s.is_full and s.parent_id is not None for s in since):
+            return None
+        removed_paths = [s.removed_path for s in since if s.removed_path]
+        removed = self.spark.createDataFrame([], "_origin bigint, _row bigint")
+        if removed_paths:
+            removed = self.spark.read.schema("_origin bigint, _row bigint").parquet(*removed_paths)
+        added_paths = [s.rows_path for s in since if s.rows_path]
+        added = self.spark.createDataFrame([], self._stored_schema(table))
+        if added_paths:
+            added = self.spark.read.schema(self._stored_schema(table)).parquet(*added_paths).join(removed, ROW_ID, "left_anti")
+        return added, removed
+
+    def _rows_at(self, table: str, base: int | None, ids: DataFrame) -> DataFrame:
+        """Rows of a snapshot by identity; only folders that can hold them are read."""
+        origins = {r[0] for r in ids.select("_origin").distinct().collect()}
+        lineage = self._lineage(table, base) if base is not None and origins else []
+        paths = [s.rows_path for s in lineage if s.rows_path and (s.is_full or s.snapshot_id in origins)]
+        if not paths:
+            return self.spark.createDataFrame([], self._stored_schema(table))
+        return self.spark.read.schema(self._stored_schema(table)).parquet(*paths).join(ids, ROW_ID, "left_semi")
+
+    def diff(self, table: str, a: str, b: str) -> DataFrame:
+        """How two refs differ, row by row, as in ``diff`` below; rows that neither changed since they parted are not read."""
+        base = self.merge_base(table, a, b)
+        changed = [self._changes(table, self.head(table, ref), base) for ref in (a, b)]
+        if None in changed:
+            return diff(self.read(table, a), self.read(table, b), a, b)
+        (added_a, removed_a), (added_b, removed_b) = changed
+        # What only one side removed is still on the other side.
+        on_a = added_a.unionByName(self._rows_at(table, base, removed_b.join(removed_a, ROW_ID, "left_anti")))
+        on_b = added_b.unionByName(self._rows_at(table, base, removed_a.join(removed_b, ROW_ID, "left_anti")))
+        return diff(on_a.drop(*ROW_ID), on_b.drop(*ROW_ID), a, b)
 
     def lineage(self, table: str) -> DataFrame:
         self._load()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions.partition_values import utc_year
 from lakeshift.operators import cdc, layout
+from lakeshift.operators.versioned_lake import LakeTable, VersionedLake
 from lakeshift.session import run_folder
 from lakeshift.sources import read_table
 
@@ -65,19 +66,17 @@ def current_products(spark: SparkSession, folder: str) -> DataFrame:
 def sync_table(spark: SparkSession, folder: str, spec: cdc.TableSpec, out: str | None = None) -> DataFrame:
     """Replay one table's topic into a stored lake table and return its current rows.
 
-    Under ``out`` (a new folder), ``table`` holds the partitioned lake table
-    and ``quarantine`` the malformed records with their reason.  The table
-    keeps ``op``, ``lsn`` and ``offset`` of the last change applied to each
-    id; a deleted id stays as a row with op 'd', which the result leaves out.
-    The input alone decides what is written, so a rerun gives the same tables.
+    ``out`` (default: a new folder) holds the partitioned table, which keeps
+    the position of the last change applied to each id, deleted ones included,
+    and the malformed records with their reason.  A further run into the same
+    folder applies only what is newer; on the same input it changes nothing.
     """
-    out = out or run_folder(spark, f"{spec.table}-sync")
-    records = change_records(spark, folder)
-    cdc.quarantine(records, [spec]).write.parquet(f"{out}/quarantine")
-    state = cdc.latest_changes(cdc.decode_changes(records, spec), spec)
-    parts, types = lake_layout(spec.table)
-    layout.write_partitioned(state, f"{out}/table", parts)
-    return layout.read_partitioned(spark, f"{out}/table", state.schema, types).filter(F.col("op") != "d").select(*spec.names)
+    lake = VersionedLake(spark, out or run_folder(spark, f"{spec.table}-sync"), [LakeTable(spec, *lake_layout(spec.table))])
+    records = change_records(spark, folder).where(F.col("topic") == spec.topic)
+    # The log only grows, so its length and last offsets tell one state of it from another.
+    ends = records.groupBy("partition").agg(F.count("*").alias("n"), F.max("offset").alias("last")).orderBy("partition").collect()
+    lake.apply(records, " ".join(f"{r.partition}:{r.n}:{r.last}" for r in ends))
+    return lake.read(spec.table)
 
 
 def sync_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -135,15 +135,18 @@ def capture_order_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_handoff(spark: SparkSession, folder: str) -> DataFrame:
     """Per table: snapshot events, live changes after the snapshot position, and overlaps."""
-    ev = valid_events(change_records(spark, folder))
-    pos = ev.groupBy("table_name").agg(F.max(F.when(F.col("op") == "r", F.col("lsn"))).alias("_pos"))
-    # One row per table: a broadcast bounded by the number of tables.
-    j = ev.join(F.broadcast(pos), "table_name")
+    # The feed is decoded once: what is kept has a row for each table and log position.
+    path = run_folder(spark, "feed-positions")
     live = F.col("op").isin("c", "u", "d")
-    return j.groupBy("table_name").agg(
-        F.count(F.when(F.col("op") == "r", 1)).alias("snapshot_events"),
-        F.count(F.when(live & (F.col("_pos").isNull() | (F.col("lsn") > F.col("_pos"))), 1)).alias(
-            "change_events_after"
-        ),
-        F.count(F.when(live & (F.col("lsn") <= F.col("_pos")), 1)).alias("overlap_events"),
+    valid_events(change_records(spark, folder)).groupBy("table_name", "lsn").agg(
+        F.count_if(F.col("op") == "r").alias("snapshot"), F.count_if(live).alias("live")
+    ).write.parquet(path)
+    events = spark.read.parquet(path)
+    pos = events.where("snapshot > 0").groupBy("table_name").agg(F.max("lsn").alias("_pos"))
+    # One row per table: a broadcast bounded by the number of tables.
+    after = F.col("_pos").isNull() | (F.col("lsn") > F.col("_pos"))
+    return events.join(F.broadcast(pos), "table_name", "left").groupBy("table_name").agg(
+        F.sum("snapshot").alias("snapshot_events"),
+        F.sum(F.when(after, F.col("live")).otherwise(0)).alias("change_events_after"),
+        F.sum(F.when(after, 0).otherwise(F.col("live"))).alias("overlap_events"),
     )

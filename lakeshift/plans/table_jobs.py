@@ -5,12 +5,11 @@ from __future__ import annotations
 import datetime
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshift.functions.partition_values import string_partition, utc_year
 from lakeshift.operators import cdc, layout, raw_zone
-from lakeshift.operators.sequence import ordered_sequence
 from lakeshift.plans import cdc_jobs
 from lakeshift.session import run_folder
 from lakeshift.sources import read_table
@@ -140,15 +139,28 @@ def new_customer_lines(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def assign_serial_ids(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """New customers, in path and line order, numbered after the greatest issued id.
-
-    The numbering is a running count per file (one window task per file),
-    offset by the counts of all earlier files; no single task sees all rows.
-    """
+    """New customers, in path and line order, numbered after the greatest issued id."""
     issued = read_table(spark, folder, "shop_customers").agg(F.max("id")).first()[0] or 0
+    out = out or run_folder(spark, "serial-ids")
     new = new_customer_lines(spark, folder, out).select("path", "line_no")
-    numbered = ordered_sequence(new, [], ["path", "line_no"], F.col("path"))
-    return numbered.select("path", "line_no", (F.lit(issued) + F.col("position")).alias("new_id"))
+    return numbered(new, ["path", "line_no"], f"{out}/ranges").select("path", "line_no", (F.lit(issued) + F.col("position")).alias("new_id"))
+
+
+def numbered(rows: DataFrame, order: list[str], path: str) -> DataFrame:
+    """``rows`` plus ``position``, their number from 1 in an order without ties.
+
+    Rows are dealt into ranges of the order, which hold about as many rows
+    each however large a file is, and kept under ``path``, a new folder.  Each
+    range is counted, and its rows are numbered on from the ranges before it.  No
+    task sees more than one range, or one count for each of them.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged.write.parquet(path)
+    ranged = rows.sparkSession.read.schema(ranged.schema).parquet(path)
+    counts = ranged.groupBy("_range").agg(F.count("*").alias("n"))
+    before = counts.select("_range", (F.sum("n").over(Window.orderBy("_range")) - F.col("n")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(before, "_range").select(*rows.columns, (F.col("_before") + within).alias("position"))
 
 
 def fill_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:

@@ -92,11 +92,18 @@ def test_sync_writes_table_quarantine_and_positions(spark, tmp_path):
     _records(spark, rows).write.parquet(str(tmp_path / "change_events.parquet"))
     runs = [cdc_jobs.sync_orders(spark, str(tmp_path), str(tmp_path / out)).collect() for out in ("a", "b")]
     assert runs[0] == runs[1] and [r.id for r in runs[0]] == [1]
-    assert (tmp_path / "a" / "table" / "_p_year=2023" / "_p_status=vpending").is_dir()
-    stored = spark.read.parquet(str(tmp_path / "a" / "table"))
+    assert len(list((tmp_path / "a" / "orders").glob("*/_p_year=2023/_p_status=vpending"))) == 1
+    stored = spark.read.parquet(str(tmp_path / "a" / "orders"))
     assert {(r.id, r.op, r.lsn) for r in stored.collect()} == {(1, "c", 5), (2, "d", 7)}
     bad = spark.read.parquet(str(tmp_path / "a" / "quarantine")).collect()
     assert {(r.offset, r.reason) for r in bad} == {(3, cdc.BAD_VALUE), (4, cdc.BAD_VALUE)}
+    # A further run into the same folder adds no file; one on a longer log applies what is new.
+    files = sorted(tmp_path.glob("a/**/*.parquet"))
+    assert cdc_jobs.sync_orders(spark, str(tmp_path), str(tmp_path / "a")).collect() == runs[0]
+    assert sorted(tmp_path.glob("a/**/*.parquet")) == files
+    more = [*rows, ("cdc.public.orders", 0, 9, t, '{"id":2}', _order("c", 2, 9)), ("cdc.public.orders", 0, 10, t, '{"id":1}', _order("u", 1, 4))]
+    _records(spark, more).write.parquet(str(tmp_path / "later" / "change_events.parquet"))
+    assert sorted(r.id for r in cdc_jobs.sync_orders(spark, str(tmp_path / "later"), str(tmp_path / "a")).collect()) == [1, 2]
     # No change precedes the default cut-off: all of them are new.
     assert changefeed_jobs.orders_changed_since(spark, str(tmp_path), None).count() == 2
 

@@ -103,3 +103,35 @@ def test_unsafe_writes_are_refused_and_expiry_rewrites_once(spark, tmp_path, mon
     assert len(reads) == 1
     assert sorted(map(repr, cat.read("t").collect())) == before
     assert cat.read("t", snapshot_id=3).count() == 6
+
+
+def test_diff_reads_changes_only(spark, tmp_path):
+    cat = VersionedCatalog(spark, str(tmp_path / "lake"))
+    cat.create_table("t", "id bigint, s string")
+    day = [datetime.datetime(2024, 1, d, tzinfo=datetime.timezone.utc) for d in range(1, 12)]
+
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "id bigint, s string")
+
+    cat.append("t", rows((1, "a"), (1, "a"), (2, "b"), (3, None)), day[0])
+    cat.append("t", rows(*[(i, "kept") for i in range(100, 120)]), day[1])
+    untouched = cat.snapshot("t", 2).rows_path
+    cat.create_branch("exp", day[2])
+
+    def check():
+        expected = diff(cat.read("t", "exp"), cat.read("t", "main"), "exp", "main")
+        found = cat.diff("t", "exp", "main")
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+        return found
+
+    assert check().isEmpty()
+    cat.append("t", rows((1, "a"), (4, "new")), day[3], "exp")
+    cat.update("t", {"s": F.lit("changed")}, F.col("id") == 2, day[4], "exp")
+    cat.update("t", {"s": F.lit("x")}, F.col("id") == 4, day[5], "exp")
+    cat.update("t", {"s": F.lit("main's")}, F.col("id") <= 2, day[6])
+    cat.append("t", rows((4, "x"), (5, None)), day[7])
+    found = check()
+    assert found.count() > 5
+    assert not any(untouched in f for f in found.inputFiles())
+    cat.compact("t", day[8])
+    check()
