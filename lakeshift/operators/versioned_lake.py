@@ -263,14 +263,52 @@ class VersionedLake:
         """
         versions = self.versions()
         kept = versions.groupBy("ref").agg(F.max("version").alias("version"))
-        return self._revise(versions.join(kept, "version", "left_anti").where("NOT expired").withColumn("expired", F.lit(True)))
+        return self._revise([{**r.asDict(), "expired": True} for r in versions.join(kept, "version", "left_anti").where("NOT expired").collect()])
 
-    def _revise(self, changed: DataFrame) -> list[str]:
+    def deleted_ids(self, name: str, ref: str = MAIN) -> DataFrame:
+        """Ids of a table whose last change is a delete."""
+        return self._state(name, self.head(ref).tables[name]).where("op = 'd'").select(self.tables[name].spec.key)
+
+    def erase(self, name: str, ids: DataFrame) -> list[str]:
+        """Take every row of some ids out of all versions of a table, and their records out of the quarantine.
+
+        Only folders that hold such rows are written anew, without them, and the
+        history then names the new ones.  The old ones are deleted if this object
+        wrote them; the others are returned, for the storage's own clean-up.
+        Deliveries still count as applied, so none can bring the ids back.
+        """
+        spec = self.tables[name].spec
+        staged = f"{self.root}/_erased/{uuid.uuid4().hex}"
+        ids.select(F.col(spec.key).alias("erased")).distinct().write.parquet(staged)
+        ids = self.spark.read.parquet(staged)
+        held = {name: F.col(spec.key), QUARANTINE: F.when(F.col("topic") == spec.topic, F.get_json_object("key", "$.id").try_cast("bigint"))}
+        versions = [r.asDict() for r in self.versions().where("NOT expired").collect()]
+        anew = {}
+        for table, key in held.items():
+            folders = {f"{WRITE}={f.rsplit('=', 1)[1]}": f for v in versions for f in v["tables"][table]}
+            rows = self._stored(table, sorted(folders.values())).withColumn("_held", key)
+            found = rows.join(ids, F.col("_held") == F.col("erased"), "left_semi").select(WRITE).distinct().collect()
+            for write in (r[0] for r in found):
+                old = folders[f"{WRITE}={write}"]
+                new = anew[old] = self._new_folder(table, int(write.split("-")[0]))
+                left = self._stored(table, [old]).withColumn("_held", key).join(ids, F.col("_held") == F.col("erased"), "left_anti").drop("_held", WRITE)
+                if table == QUARANTINE:
+                    left.write.parquet(new)
+                else:
+                    layout.write_partitioned(left, new, [(n, F.col(n)) for n, _ in self.tables[table].parts])
+        remove_folder(self.spark, staged)
+        changed = []
+        for v in versions:
+            tables = {t: [anew.get(f, f) for f in folders] for t, folders in v["tables"].items()}
+            if tables != v["tables"]:
+                changed.append({**v, "tables": tables})
+        return self._revise(changed)
+
+    def _revise(self, changed: list[dict]) -> list[str]:
         """Save changed history rows as one step, then clear the folders that fell out of use."""
         before = self._folders()
-        rows = changed.withColumn("revision", F.col("revision") + 1).select(*self.versions().columns).collect()
-        if rows:
-            self._save([tuple(r) for r in rows])
+        if changed:
+            self._save([tuple({**v, "revision": v["revision"] + 1}.values()) for v in changed])
         unused = before - self._folders()
         for folder in unused & self._written:
             remove_folder(self.spark, folder)

@@ -120,3 +120,13 @@ def lake_table_sizes(spark: SparkSession, folder: str, root: str | None = None)
         rows = sizes.select(F.lit(stage).alias("stage"), *sizes.columns)
         stages.append(spark.createDataFrame(rows.collect(), rows.schema))
     return _union(stages)
+
+
+def lake_customer_erasure(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Customers in every past state of the lake, after those deleted at the source were erased from all of them."""
+    lake = shop_lake(spark, root)
+    versions = apply_deliveries(lake, change_records(spark, folder))
+    lake.erase("customers", lake.deleted_ids("customers"))
+    if not versions:
+        return lake.read("customers").select(F.current_date().alias("delivery"), "*")
+    return _union([lake.read("customers", version=n).select(F.lit(month).alias("delivery"), "*") for month, n in versions.items()])

@@ -39,3 +39,15 @@ BRANCH_SQL_REPORT_SQL = (
     + "\nUNION ALL"
     + _status_report("experimental_feature", _ORDERS_NOW, _CUSTOMERS_NOW)
 )
+
+LAKE_CUSTOMER_ERASURE_SQL = f"""
+WITH deliveries AS (
+  SELECT DISTINCT CAST(date_trunc('month', "timestamp") AS DATE) AS delivery FROM change_events
+), changes AS (
+  SELECT * FROM ({CUSTOMER_EVENTS_WITH_REASON_SQL}) WHERE reason IS NULL
+), states AS (
+  SELECT *, row_number() OVER (PARTITION BY delivery, id ORDER BY lsn DESC, "offset" DESC, "timestamp" DESC) AS rn
+  FROM deliveries JOIN changes ON "timestamp" < delivery + INTERVAL 1 MONTH
+)
+SELECT delivery, {", ".join(c for c, _ in CUSTOMER_COLUMNS)}
+FROM states WHERE rn = 1 AND op <> 'd' AND id IN (SELECT id FROM ({_CUSTOMERS_NOW}))"""

@@ -17,6 +17,7 @@ CASES = [
     (J.lake_versioned_sync, S.LAKE_VERSIONED_SYNC_SQL),
     (J.branch_sql_report, S.BRANCH_SQL_REPORT_SQL),
     (J.release_rollback, S.RELEASE_ROLLBACK_SQL),
+    (J.lake_customer_erasure, S.LAKE_CUSTOMER_ERASURE_SQL),
 ]
 
 
@@ -138,3 +139,20 @@ def test_sizes_match_the_files_on_disk(spark, sf001, tmp_path):
         before = next(x for x in stages["synced"] if (x.table_name, x.snapshot_no) == (r.table_name, months))
         assert r.rows == before.rows == current[r.table_name](spark, sf001).count()
         assert r.files <= before.files
+
+
+def test_erased_customers_are_in_no_file(spark, tmp_path):
+    lake = J.shop_lake(spark, str(tmp_path / "lake"))
+    broken = ("cdc.public.customers", 0, 90, None, '{"id":2}', "{broken")
+    first = lake.apply(records(spark, *[record(i, "c", i, topic="customers") for i in (1, 2, 3)], record(5, "c", 2, 0), broken), "a")
+    lake.apply(records(spark, record(10, "d", 2, topic="customers"), record(11, "d", 3, topic="customers")), "b")
+    lake.apply(records(spark, record(12, "c", 3, topic="customers")), "c")
+    lake.fork("v1", kind="tag")
+    for _ in range(2):
+        assert lake.erase("customers", lake.deleted_ids("customers")) == []
+        assert sorted(r.id for r in lake.read("customers", version=first).collect()) == [1, 3]
+        assert sorted(r.id for r in lake.read("customers", "v1").collect()) == [1, 3]
+        assert [r.id for r in lake.read("orders", version=first).collect()] == [2]
+        assert lake.quarantined().isEmpty()
+    assert {r.id for r in spark.read.parquet(str(tmp_path / "lake" / "customers")).collect()} == {1, 3}
+    assert lake.apply(records(spark, record(2, "c", 2, topic="customers")), "a") is None
