@@ -24,6 +24,11 @@ def _since_year_one(time: Column) -> Column:
     return F.unix_micros(time) + F.lit(YEAR_ONE)
 
 
+def time_span(time: Column) -> Column:
+    """The span that a time falls into, to cut long sequences of one key by."""
+    return ordered_bucket(_since_year_one(time), SPAN_BITS)
+
+
 def version_as_of(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
     """``events`` plus ``version_no``, the version of their ``key`` that was valid at ``time``.
 

@@ -4,11 +4,9 @@ Label: the order's current status in the replayed lake orders is
 'cancelled' (case and blanks ignored).  Features are only what is known when
 the order is placed, so no status change leaks in: amount, calendar position
 of the order, the customer's tenure and contact details, whether the customer
-reference is missing or dangling, and how many orders the customer places in
-the source table.  Customer aggregates are computed by a grouped aggregate and
-joined back (AQE splits a customer holding a large share of orders); the model
-is MLlib's distributed logistic regression with class weights, since
-cancellations are rare.  Rows are split by a hash of the order id, so the
+reference is missing or dangling, and how many orders the customer placed
+before.  The model is MLlib's distributed logistic regression with class
+weights, since cancellations are rare.  Rows are split by a hash of the order id, so the
 split is the same on every run and every cluster layout.
 """
 
@@ -22,9 +20,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshift.operators.as_of import time_span
+from lakeshift.operators.sequence import ordered_sequence
 from lakeshift.plans import cdc_jobs
 from lakeshift.session import run_folder
-from lakeshift.sources import read_table
 
 FEATURES = [
     "amount",
@@ -43,15 +42,21 @@ TEST_SHARE = 0.2
 OPEN_STATUSES = ["pending", "processing"]
 
 
-def order_features(orders: DataFrame, customers: DataFrame, source_orders: DataFrame) -> DataFrame:
-    """One row per lake order: id, label, split and the feature columns."""
-    per_customer = source_orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("customer_orders")
-    )
+def order_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per lake order: id, label, split and the feature columns.
+
+    Of a customer's other orders only those placed before count.  They are
+    counted by spans of time, so a customer with a very large share of the
+    orders is spread over tasks.
+    """
     people = customers.select(
         F.col("id").alias("customer_id"), F.col("created_at").alias("customer_since"), "email", "phone"
     )
-    joined = orders.join(people, "customer_id", "left").join(per_customer, "customer_id", "left")
+    known = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    line = ordered_sequence(orders.where(known), ["customer_id"], ["order_date", "id"], time_span(F.col("order_date")))
+    counted = line.select(*orders.columns, (F.col("position") - 1).alias("customer_orders"))
+    others = orders.where(~known).select("*", F.lit(0).cast("bigint").alias("customer_orders"))
+    joined = counted.unionByName(others).join(people, "customer_id", "left")
     bucket = F.pmod(F.xxhash64("id"), F.lit(1000))
     return joined.select(
         "id",
@@ -68,7 +73,7 @@ def order_features(orders: DataFrame, customers: DataFrame, source_orders: DataF
         F.col("customer_since").isNull().cast("double").alias("customer_missing"),
         F.col("email").isNotNull().cast("double").alias("has_email"),
         F.col("phone").isNotNull().cast("double").alias("has_phone"),
-        F.coalesce(F.col("customer_orders"), F.lit(0)).cast("double").alias("customer_orders"),
+        F.col("customer_orders").cast("double").alias("customer_orders"),
     ).filter(F.col("label").isNotNull())
 
 
@@ -126,7 +131,6 @@ def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
     order_features(
         cdc_jobs.sync_orders(spark, folder),
         cdc_jobs.sync_customers(spark, folder),
-        read_table(spark, folder, "shop_orders"),
     ).write.parquet(path)
     features = spark.read.parquet(path).filter(~F.col("status").isin(OPEN_STATUSES))
     return evaluate(train(features), features)
@@ -159,6 +163,5 @@ def order_cancellation_scores(spark: SparkSession, folder: str) -> DataFrame:
     order_features(
         cdc_jobs.sync_orders(spark, folder),
         cdc_jobs.sync_customers(spark, folder),
-        read_table(spark, folder, "shop_orders"),
     ).write.parquet(path)
     return score_open_orders(spark.read.parquet(path))

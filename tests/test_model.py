@@ -21,7 +21,7 @@ def test_model_learns_a_planted_signal(spark):
         [(c, base - datetime.timedelta(days=c), None if c == 3 else f"c{c}@x", None) for c in range(1, 7)],
         "id bigint, created_at timestamp, email string, phone string",
     )
-    feats = M.order_features(orders, customers, orders)
+    feats = M.order_features(orders, customers)
     assert feats.count() == orders.filter(F.col("status").isNotNull()).count()
     got = {r.split: r for r in M.evaluate(M.train(feats), feats).collect()}
     assert got["test"].orders > 0 and got["train"].orders > got["test"].orders
@@ -53,7 +53,7 @@ def test_scores_rank_a_planted_signal(spark):
         [(c, base - datetime.timedelta(days=c), f"c{c}@x", None) for c in range(1, 8)],
         "id bigint, created_at timestamp, email string, phone string",
     )
-    scored = {r.id: r for r in M.score_open_orders(M.order_features(orders, customers, orders)).collect()}
+    scored = {r.id: r for r in M.score_open_orders(M.order_features(orders, customers)).collect()}
     assert set(scored) == set(range(2001, 2401))
     assert {r.status for r in scored.values()} == {"pending", "processing"}
     high = [r.cancel_probability for i, r in scored.items() if i % 5 == 0]
@@ -77,3 +77,15 @@ def test_scores_cover_every_open_lake_order(spark, sf001):
     ).first()
     assert got.n == got.ids == open_orders.count() > 0
     assert 0.0 <= got.lo <= got.hi <= 1.0
+
+
+def test_later_orders_change_no_feature(spark):
+    # Made-up orders, most of them from one customer.
+    day = datetime.datetime(2024, 1, 1)
+    rows = [(i, [1, 1, 1, 2, None][i % 5], None if i % 11 == 0 else day + datetime.timedelta(days=i * 7 % 400), None, "shipped") for i in range(300)]
+    orders = spark.createDataFrame(rows, "id bigint, customer_id bigint, order_date timestamp, total_amount decimal(12,2), status string")
+    customers = spark.createDataFrame([(1, day, None, None)], "id bigint, created_at timestamp, email string, phone string")
+    found = {r.id: r.customer_orders for r in M.order_features(orders, customers).collect()}
+    for i, customer, at, *_ in rows:
+        before = [r for r in rows if customer and at and r[1] == customer and r[2] and (r[2], r[0]) < (at, i)]
+        assert found[i] == len(before)
