@@ -7,13 +7,12 @@ share a key in some table are compared by the cosine of the original vectors.
 
 Longer keys keep tables selective as the input grows, and more tables make up
 for the neighbours that a longer key parts.  Both follow from the number of
-vectors and the target recall.
+vectors, the target recall and the angles that neighbours have once the
+vectors are centred.  Vectors of each length have tables of their own.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,15 +26,37 @@ from lakeshift.llm.shared import stored, table
 COSINE, RECALL = 0.9, 0.97
 #: Vectors the rotations are learned from, at most.
 SAMPLE = 10_000
-#: Vectors that share a key by chance, about.
-PER_KEY = 16
+#: Comparisons that cost as much as one more entry in a table, about.
+COMPARED = 256
+
 
+def plan_tables(unit: np.ndarray, middle: np.ndarray, vectors: int, cosine: float = COSINE, recall: float = RECALL) -> tuple[int, int]:
+    """(tables, bits of a key) so that pairs at ``cosine`` meet in one table with probability ``recall``.
 
-def plan_tables(vectors: int, cosine: float = COSINE, recall: float = RECALL) -> tuple[int, int]:
-    """(tables, bits of a key) so that a pair at ``cosine`` meets in one table with probability ``recall``."""
-    bits = max(4, min(30, round(math.log2(max(vectors, 2) / PER_KEY))))
-    meet = (1 - math.acos(cosine) / math.pi) ** bits
-    return math.ceil(math.log(1 - recall) / math.log(1 - meet)), bits
+    ``unit`` is a sample of the vectors.  Each gets a partner at ``cosine`` in
+    a random direction, and the angle between the two is taken as the codes
+    see it, from the ``middle`` of all vectors.
+    """
+    tiny = np.finfo(float).tiny
+    aside = np.random.default_rng(0).normal(size=unit.shape)
+    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), tiny)
+    a, b = unit - middle, cosine * unit + (1 - cosine**2) ** 0.5 * aside - middle
+    lengths = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+    same_bit = 1 - np.arccos(np.clip((a * b).sum(axis=1) / np.maximum(lengths, tiny), -1, 1)) / np.pi
+    plans = []
+    for bits in range(4, 31):
+        apart = 1 - same_bit**bits
+        enough = 1
+        while np.mean(apart**enough) > 1 - recall:
+            enough *= 2
+        tables = enough // 2 + 1
+        while np.mean(apart**tables) > 1 - recall:
+            tables += max(1, tables // 50)
+        plans.append((tables * (1 + vectors / 2**bits / COMPARED), tables, bits))
+        if plans[-1][0] > 4 * min(plans)[0]:
+            break
+    return min(plans)[1:]
 
 
 def learn_rotation(centred: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
@@ -64,7 +85,7 @@ def _unit_rows(vectors: pd.Series) -> np.ndarray:
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Links among the vectors of one unit that did not meet in an earlier table."""
     found = []
-    for (number, _), group in rows.groupby(["table", "key"]):
+    for (_, number, _), group in rows.groupby(["length", "table", "key"]):
         if len(group) < 2:
             continue
         unit = _unit_rows(group["vector"])
@@ -88,37 +109,51 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(found) if found else pd.DataFrame({"node": [], "linked": [], "root": []}, dtype="int64")
 
 
+class Tables:
+    """The keys of vectors of one length: learned from a ``sample`` of them, planned for their number."""
+
+    def __init__(self, sample: np.ndarray, vectors: int):
+        self.middle = sample.mean(axis=0)
+        self.tables, self.bits = plan_tables(sample, self.middle, vectors)
+        needed = -(-self.tables * self.bits // sample.shape[1])
+        self.rotations = [learn_rotation(sample - self.middle, seed) for seed in range(needed)]
+
+    def keys(self, unit: np.ndarray) -> np.ndarray:
+        """A key for each vector and table."""
+        centred = unit - self.middle
+        code = np.hstack([centred @ r >= 0 for r in self.rotations])[:, : self.tables * self.bits]
+        return (code.reshape(len(unit), self.tables, self.bits) @ (1 << np.arange(self.bits))).astype(np.int32)
+
+
 def link_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of (vec_id, embedding).
 
     ``n_links`` counts the other vectors found at a cosine of 0.9 or more.
     Vectors that are null, zero or hold null or non-finite components link
-    with nothing, nor do those of another length than most.  Equal vectors
-    are one node with a count, however many there are.
+    with nothing, and vectors link only with others of their length.  Equal
+    vectors are one node with a count, however many there are.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     good = rows.where(usable(F.col("vector")) & F.col("vec_id").isNotNull())
-    sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()["vector"]
-    length = int(sample.map(len).mode()[0]) if len(sample) else 0
-    nodes = good.where(F.size("vector") == length).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    nodes = good.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).withColumn("length", F.size("vector"))
     nodes = stored(nodes, "vector-nodes")
 
-    tables, bits = plan_tables(nodes.count())
-    unit = _unit_rows(sample[sample.map(len) == length]) if length else np.zeros((1, 1))
-    middle = unit.mean(axis=0)
-    needed = math.ceil(tables * bits / max(length, 1)) if length else 0
-    rotations = [learn_rotation(unit - middle, seed) for seed in range(needed)]
-    places = 1 << np.arange(bits)
+    planned = {}
+    for length, count in nodes.groupBy("length").count().orderBy("length").collect():
+        sample = nodes.where(F.col("length") == length).orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("vector").toPandas()
+        planned[length] = Tables(_unit_rows(sample["vector"]), count)
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def table_keys(batch: pd.Series) -> pd.Series:
-        centred = _unit_rows(batch) - middle
-        code = np.hstack([centred @ r >= 0 for r in rotations])[:, : tables * bits]
-        return pd.Series(list((code.reshape(len(batch), tables, bits) @ places).astype(np.int32)), dtype=object)
+        found = pd.Series(index=batch.index, dtype=object)
+        for length, same in batch.groupby(batch.map(len)):
+            found[same.index] = pd.Series(list(planned[length].keys(_unit_rows(same))), same.index, dtype=object)
+        return found
 
     keyed = stored(nodes.withColumn("keys", table_keys("vector")), "vector-keys")
-    entries = keyed.select("*", F.posexplode("keys").alias("table", "key")).withColumn("bucket", F.struct("table", "key"))
-    sizes = keyed.select(F.posexplode("keys").alias("table", "key")).groupBy(F.struct("table", "key").alias("bucket")).count()
+    bucket = F.struct("length", "table", "key").alias("bucket")
+    entries = keyed.select("*", F.posexplode("keys").alias("table", "key")).select("*", bucket)
+    sizes = keyed.select("length", F.posexplode("keys").alias("table", "key")).groupBy(bucket).count()
     units = in_blocks(entries, sizes, "bucket", "node").drop("bucket").groupBy("unit")
     found = stored(units.applyInPandas(_compare, "node long, linked long, root long"), "vector-links")
 

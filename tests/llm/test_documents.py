@@ -90,3 +90,28 @@ def test_embedding_links_against_all_pairs(spark):
     assert (got <= links).all() and got.sum() >= 0.9 * links.sum() > 0
     assert all(found[1000 + i]["n_links"] == 0 and found[1000 + i]["kept"] for i in range(5))
     assert embedding_links.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_embedding_links_with_a_common_mean_and_several_lengths(spark):
+    draw = np.random.default_rng(3)
+    rows, expected = [], {}
+    for size in (16, 48):
+        spread = draw.normal(size=(400, size))
+        spread[:, 0] = 0
+        unit = spread / np.linalg.norm(spread, axis=1, keepdims=True) * 0.3**0.5
+        unit[:, 0] = 0.7**0.5
+        near = unit[:200] + draw.normal(size=(200, size)) * 0.42 / size**0.5
+        vectors = np.concatenate([unit, near])
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+        first = len(rows)
+        rows += [(first + i, v.tolist()) for i, v in enumerate(vectors)]
+        expected |= {first + i: int(n) for i, n in enumerate(links)}
+    rows.append(rows[0])
+    expected[0] += 1
+    found = embedding_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    got = {r["vec_id"]: r["n_links"] for r in found}
+    assert len(found) == len(rows)
+    assert sum(got.values()) >= 0.9 * sum(expected.values()) > 0
+    # The repeated row counts as a link of its copy and of all that are near both.
+    assert all(got[i] <= expected[i] + 1 for i in expected)
