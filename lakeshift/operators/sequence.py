@@ -89,3 +89,19 @@ def ordered_sequence(
         ),
     )
     return out
+
+
+def running_totals(df: DataFrame, keys: list[str], order: list[str], bucket: Column, totals: list[str]) -> DataFrame:
+    """Replace each column of ``totals`` by its sum over the rows of the key up to and with this one.
+
+    ``bucket`` must never decrease along ``order`` within a key; keys must not be NULL.
+    """
+    base = df.withColumn("_bk", bucket)
+    part = [*keys, "_bk"]
+    up_to = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = base.select("*", *[F.sum(t).over(up_to).alias(f"_run_{t}") for t in totals])
+    summary = base.groupBy(*part).agg(*[F.sum(t).alias(f"_all_{t}") for t in totals])
+    before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*part, *[F.sum(f"_all_{t}").over(before).alias(f"_old_{t}") for t in totals])
+    summed = {t: (F.coalesce(f"_run_{t}", F.lit(0)) + F.coalesce(f"_old_{t}", F.lit(0))).alias(t) for t in totals}
+    return inner.join(carried, part).select(*[summed.get(c, F.col(c)) for c in df.columns])
