@@ -96,11 +96,18 @@ def batches(docs: DataFrame) -> DataFrame:
 
 
 def in_buckets(packed: DataFrame, buckets: int) -> DataFrame:
-    """Store batches by bucket, so that joins on ``batch`` later move the other side only and never the texts."""
+    """Store batches by bucket, so that joins on ``batch`` later move the other side only and never the texts.
+
+    There are at most as many buckets as Spark allows; beyond that they get larger.
+    """
     spark, name = packed.sparkSession, f"text_batches_{uuid.uuid4().hex}"
     path = f"{checkpoint_root(spark).rstrip('/')}/{name}"
-    packed.write.bucketBy(buckets, "batch").option("path", path).saveAsTable(name)
-    return spark.table(name)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    packed.write.bucketBy(min(buckets, most), "batch").option("path", path).saveAsTable(name)
+    found = spark.table(name)
+    # The catalog told Spark of the buckets and is not needed again; the files stay.
+    spark.sql(f"DROP TABLE `{name}`")
+    return found
 
 
 def _stretch_hashes(text: Stretches) -> tuple[np.ndarray, np.ndarray]:

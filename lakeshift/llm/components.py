@@ -1,29 +1,10 @@
-"""Connected components of a link table, by alternating stars.
-
-Each step replaces links by links to the smallest neighbour (Kiveris et al.,
-"Connected components in MapReduce and beyond").  A node is never gathered
-with all its neighbours: its minimum is a partial aggregate, and the join that
-hands it back can be split where a node has very many links.
-"""
+"""Connected components of a link table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from lakeshift.llm.shared import stored
-
 
-def _star(links: DataFrame, large: bool) -> DataFrame:
-    """Join the larger (or, if not ``large``, all smaller) neighbours of each node to the smallest one."""
-    ways = links.select(F.col("a").alias("u"), F.col("b").alias("v"))
-    if large:
-        ways = ways.union(links.select("b", "a"))
-    least = ways.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("least"))
-    joined = ways.where("v > u" if large else "v < u").join(least, "u").select(F.col("v").alias("a"), F.col("least").alias("b"))
-    if not large:
-        joined = joined.union(least.select("u", "least"))
-    return joined.where("a != b").distinct()
+from lakeshift.operators.groups import connected_groups
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -31,14 +12,4 @@ def components(links: DataFrame) -> DataFrame:
 
     Loops and repeated links do no harm; nodes without links are not listed.
     """
-    state = None
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    while True:
-        links = stored(links, "links")
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state:
-            break
-        state = seen
-        links = _star(_star(links, large=True), large=False)
-    heads = links.select(F.col("b").alias("node")).distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(heads.select("node", "node"))
+    return connected_groups(links).withColumnRenamed("root", "component")

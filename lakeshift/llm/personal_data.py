@@ -186,7 +186,8 @@ def merged_spans(text: str, starts: list[int], tags: np.ndarray) -> list[Span]:
             start -= 1
         while end < len(text) and text[end - 1].isalnum() and text[end].isalnum():
             end += 1
-        if _plausible(KINDS[kind], text[start:end]) and not (KINDS[kind] != "email" and any(c.isalpha() for c in text[start:end])):
+        start = max(start, whole[-1][2] if whole else 0)
+        if start < end and _plausible(KINDS[kind], text[start:end]) and not (KINDS[kind] != "email" and any(c.isalpha() for c in text[start:end])):
             whole.append((KINDS[kind], start, end))
     return whole
 

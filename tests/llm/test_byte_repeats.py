@@ -46,6 +46,18 @@ def test_matches_brute_force(spark):
     assert sorted((r[0], r[1], r[2], r[3], bytes(r[4])) for r in without_repeats(docs).collect()) == brute_force(rows)
 
 
+def test_few_buckets_and_nothing_left_in_the_catalog(spark):
+    rows = texts()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.conf.set("spark.sql.sources.bucketing.maxBuckets", 3)
+    try:
+        found = without_repeats(docs)
+        assert sorted((r[0], r[1], r[2], r[3], bytes(r[4])) for r in found.collect()) == brute_force(rows)
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.maxBuckets")
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("text_batches")]
+
+
 def test_documents_without_id_and_empty_table(spark):
     text = "the same sentence of more than fifty bytes stands here twice"
     docs = spark.createDataFrame([(None, text), (4, text)], "doc_id long, text string")

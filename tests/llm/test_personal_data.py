@@ -5,7 +5,9 @@ All addresses and numbers here are made up.
 
 import random
 
-from lakeshift.llm.personal_data import WIDTH, find_personal_data, patterned, train_tagger
+import numpy as np
+
+from lakeshift.llm.personal_data import WIDTH, find_personal_data, merged_spans, patterned, train_tagger
 
 
 def test_patterns():
@@ -56,3 +58,12 @@ def test_tagger_finds_cards_with_a_wrong_digit(spark):
     assert sum(spans[i] == "" for i in range(40, 80)) >= 38
     assert [spans[i] for i in range(80, 84)] == [""] * 4
     assert train_tagger(train.where("false")) is None
+
+
+def test_added_spans_do_not_overlap():
+    draw = np.random.default_rng(7)
+    text = "no 4111111111111112 4111 1111 1111 1113 and +1 799 555 0100 x"
+    for _ in range(300):
+        tags = np.repeat(draw.integers(0, 9, 20), draw.integers(1, 9, 20))[:WIDTH]
+        spans = merged_spans(text, [0], np.pad(tags, (0, WIDTH))[None, :WIDTH])
+        assert all(a[2] <= b[1] for a, b in zip(spans, spans[1:]))
