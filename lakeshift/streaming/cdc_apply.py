@@ -71,21 +71,18 @@ def apply_changes(
     spark = cat.spark
     winners = _winners(changes, spec)
     stored = cat.read_with_ids(spec.table, ref)
-    stored_hit = stored.join(winners.select(spec.key), spec.key, "left_semi")
-    pos = F.struct(*[F.col(c) for c in POSITION])
-    old = stored_hit.select(spec.key, pos.alias("_old_pos"), *ROW_ID)
-    newer = winners.join(old, spec.key, "left").filter(
-        F.col("_old_pos").isNull() | (F.struct(*[F.col(c) for c in POSITION]) > F.col("_old_pos"))
-    )
+    # The stored row travels with the change, so the table is read once.
+    old = stored.join(winners.select(spec.key), spec.key, "left_semi").select(spec.key, F.struct(*stored.columns).alias("_old"))
+    position = F.struct(*[F.col(c) for c in POSITION])
+    newer = winners.join(old, spec.key, "left").filter(F.col("_old").isNull() | (position > F.struct(*[F.col(f"_old.{c}") for c in POSITION])))
     # The decision is made and written once; counts, removal and addition read it.
     decided = f"{cat.staging_root()}/decided-{os.urandom(8).hex()}"
     newer.write.parquet(decided)
     newer = spark.read.schema(newer.schema).parquet(decided)
-    c = newer.agg(F.count(F.lit(1)).alias("added"), F.count("_origin").alias("removed")).first()
-    removed_ids = newer.filter(F.col("_origin").isNotNull()).select(*ROW_ID)
-    added = newer.drop("_old_pos", *ROW_ID)
-    cat.commit_changes(spec.table, added, removed_ids, at, ref, operation="overwrite", counts=(c.added, c.removed))
-    superseded = stored.join(removed_ids, ROW_ID, "left_semi").drop(*ROW_ID)
+    c = newer.agg(F.count(F.lit(1)).alias("added"), F.count("_old").alias("removed")).first()
+    replaced, added = newer.filter(F.col("_old").isNotNull()).select("_old.*"), newer.drop("_old")
+    cat.commit_changes(spec.table, added, replaced.select(*ROW_ID), at, ref, operation="overwrite", counts=(c.added, c.removed))
+    superseded = replaced.drop(*ROW_ID)
     return superseded, added
 
 
