@@ -144,48 +144,32 @@ def change_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
     # Repeats: copies of one (topic, key, value) beyond the first to arrive.  Copies
     # are first collapsed per day, so a record copied a million times is one row.
-    per_day = base.groupBy("topic", "key", "_vh", "day").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_arrival").alias("_first_arrival")
+    per_day = base.groupBy("topic", "key", "_vh", "_tomb", "day").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_late").alias("_lates"), F.min("_arrival").alias("_first_arrival")
     )
     first_day = Window.partitionBy("topic", "key", "_vh").orderBy("_first_arrival")
-    repeats = (
-        per_day.withColumn("_rk", F.row_number().over(first_day))
-        .withColumn("_rep", F.col("_n") - F.when(F.col("_rk") == 1, 1).otherwise(0))
-        .groupBy("topic", "day")
-        .agg(F.sum("_rep").alias("repeats"))
-    )
-    counts = base.groupBy("topic", "day").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("_tomb"), 1)).alias("tombstones"),
-        F.count(F.when(F.col("_late"), 1)).alias("late"),
-    )
-    bad = [
-        cdc.decode_with_reason(records, s).filter(F.col("reason").isNotNull()).select("topic", day)
-        for s in cdc.SHOP_TABLES.values()
-    ]
-    quarantined = reduce(DataFrame.unionByName, bad).groupBy("topic", "day").agg(
-        F.count(F.lit(1)).alias("quarantined")
-    )
-    ev = valid_events(records).select("topic", utc_date(F.col("timestamp")).alias("day"), "op")
-    ops = ev.groupBy("topic", "day").agg(
-        F.count(F.when(F.col("op") == "c", 1)).alias("creates"),
-        F.count(F.when(F.col("op") == "u", 1)).alias("updates"),
-        F.count(F.when(F.col("op") == "d", 1)).alias("deletes"),
-        F.count(F.when(F.col("op") == "r", 1)).alias("snapshots"),
-    )
-    out = (
-        counts.join(repeats, ["topic", "day"], "left")
-        .join(quarantined, ["topic", "day"], "left")
-        .join(ops, ["topic", "day"], "left")
-    )
+    counts = per_day.withColumn("_first", F.row_number().over(first_day) == 1).groupBy("topic", "day").agg(
+        F.sum("_n").alias("records"),
+        F.sum(F.when(F.col("_tomb"), F.col("_n"))).alias("tombstones"),
+        F.sum(F.col("_n") - F.col("_first").cast("int")).alias("repeats"),
+        F.sum("_lates").alias("late"),
+    )
+    # Each topic is decoded once, for its malformed records and its operations alike.
+    valid = F.col("reason").isNull()
+    decoded = [cdc.decode_with_reason(records, s).select("topic", day, "op", "reason") for s in cdc.SHOP_TABLES.values()]
+    ops = reduce(DataFrame.unionByName, decoded).groupBy("topic", "day").agg(
+        F.count_if(~valid).alias("quarantined"),
+        *[F.count_if(valid & (F.col("op") == op)).alias(n) for op, n in [("c", "creates"), ("u", "updates"), ("d", "deletes"), ("r", "snapshots")]],
+    )
+    out = counts.join(ops, ["topic", "day"], "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "topic",
         "day",
         "records",
-        "tombstones",
+        F.coalesce("tombstones", zero).alias("tombstones"),
         F.coalesce("quarantined", zero).alias("quarantined"),
-        F.coalesce("repeats", zero).alias("repeats"),
+        "repeats",
         "late",
         *[F.coalesce(c, zero).alias(c) for c in ["creates", "updates", "deletes", "snapshots"]],
     )
