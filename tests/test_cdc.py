@@ -116,3 +116,13 @@ def test_years_and_days_are_utc_in_any_session(spark, sf001):
         assert [sorted(map(repr, job(spark, sf001).collect())) for job in jobs] == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_every_field_of_a_record_is_read_once(spark):
+    records = spark.range(1).selectExpr("string(id) AS topic", "int(id) AS partition", "id AS offset", "current_timestamp() AS timestamp", "string(id) AS key", "string(id) AS value")
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        plan = cdc.decode_with_reason(records, cdc.ORDERS)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert {name: plan.count(f"$.after.{name},") for name in cdc.ORDERS.names} == dict.fromkeys(cdc.ORDERS.names, 1)
