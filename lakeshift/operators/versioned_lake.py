@@ -205,6 +205,8 @@ class VersionedLake:
             return None
         number = self._next()
         decoded = f"{self.root}/_decoded/{uuid.uuid4().hex}"
+        # A log lies in order of time, so a few files hold a whole delivery: without this, few tasks would decode it.
+        records = records.repartition("topic", "partition", "offset")
 
         def add(name: str) -> tuple[str, DataFrame]:
             """Write one table's folder; gives it with the table's malformed records."""

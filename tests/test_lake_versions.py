@@ -5,7 +5,9 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakeshift.operators import cdc
 from lakeshift.operators.versioned_lake import LakeError
 from lakeshift.plans import cdc_jobs
 from lakeshift.plans import lake_version_jobs as J
@@ -91,6 +93,24 @@ def test_stream_that_stops_and_repeats_a_batch(spark, tmp_path):
     assert bag(found) == bag([("0", 99, "not_json", "{not json")] * 2 + [("1", 5, "wrong_shape", "[]")])
 
 
+def test_a_delivery_from_one_file_is_decoded_by_many_tasks(spark, tmp_path, monkeypatch):
+    found, decode = {}, cdc.decode_with_reason
+
+    def watched(rows, spec, **options):
+        found[spec.table] = rows.select(F.spark_partition_id()).distinct().count()
+        return decode(rows, spec, **options)
+
+    monkeypatch.setattr(cdc, "decode_with_reason", watched)
+    lake = J.shop_lake(spark, str(tmp_path / "lake"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lake.apply(records(spark, *[record(i, "c", i, 0) for i in range(200)]).coalesce(1), "a")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert min(found.values()) > 4
+    assert lake.read("orders").count() == 200
+
+
 def test_one_year_of_a_past_state_reads_its_folders_only(spark, tmp_path):
     lake = J.shop_lake(spark, str(tmp_path / "lake"))
     rows = [record(i, "c", i, i % 4 * YEAR) for i in range(40)]
