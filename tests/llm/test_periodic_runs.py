@@ -37,7 +37,7 @@ def made_up_words(draw, size):
 def test_finds_the_runs_of_a_full_search():
     draw = random.Random(5)
     some = 0
-    for _ in range(120):
+    for _ in range(150):
         words = made_up_words(draw, draw.choice([0, 5, 30, 300, 1000]))
         expected = brute_force(words)
         assert runs_of(np.array(words, np.int64)) == expected

@@ -1,4 +1,5 @@
 import datetime
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +127,22 @@ def test_every_field_of_a_record_is_read_once(spark):
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert {name: plan.count(f"$.after.{name},") for name in cdc.ORDERS.names} == dict.fromkeys(cdc.ORDERS.names, 1)
+
+
+def test_values_come_from_one_reading_and_keep_their_json_types(spark):
+    image = {"id": 1, "customer_id": 2, "order_date": 0, "total_amount": "1.50", "status": "new"}
+    envelope = {"op": "c", "source": {"schema": "public", "table": "orders", "lsn": 7}, "ts_ms": 0}
+    # Made up for the test: each record changes some fields of a valid one.
+    changes = [{}, {"customer_id": None, "status": 12}, {"customer_id": "2"}, {"order_date": 1.0}, {"total_amount": 1.5}, {"status": {"a": 1}}]
+    rows = [("cdc.public.orders", 0, i, '{"id":1}', json.dumps({**envelope, "after": {**image, **c}})) for i, c in enumerate(changes)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key string, value string").selectExpr("*", "current_timestamp() AS timestamp")
+    decoded = cdc.decode_with_reason(records, cdc.ORDERS)
+    found = [(r.customer_id, r.status, r.reason) for r in decoded.orderBy("offset").collect()]
+    assert found[:2] == [(2, "new", None), (None, "12", None)]
+    assert [reason for _, _, reason in found[2:]] == ["bad_value"] * 4
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        plan = cdc.decode_with_reason(records, cdc.ORDERS)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("from_json(") == 1
