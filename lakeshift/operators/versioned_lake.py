@@ -42,6 +42,7 @@ QUARANTINE = "quarantine"
 MOVED = "m"
 WRITE = f"{layout.PREFIX}write"
 POSITION = ["lsn", "offset", "timestamp"]
+TASKS_PER_CORE = 4
 VERSIONS = (
     "version bigint, revision int, ref string, kind string, operation string, committed_at timestamp, "
     "applied array<string>, tables map<string, array<string>>, expired boolean"
@@ -206,7 +207,9 @@ class VersionedLake:
         number = self._next()
         decoded = f"{self.root}/_decoded/{uuid.uuid4().hex}"
         # A log lies in order of time, so a few files hold a whole delivery: without this, few tasks would decode it.
-        records = records.repartition("topic", "partition", "offset")
+        # Several tasks a core, since one task each leaves most cores waiting for the slowest.
+        tasks = TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        records = records.repartition(tasks, "topic", "partition", "offset")
 
         def add(name: str) -> tuple[str, DataFrame]:
             """Write one table's folder; gives it with the table's malformed records."""

@@ -111,6 +111,18 @@ def test_a_delivery_from_one_file_is_decoded_by_many_tasks(spark, tmp_path, monk
     assert lake.read("orders").count() == 200
 
 
+def test_a_delivery_is_decoded_by_several_tasks_a_core(spark, tmp_path, monkeypatch):
+    found, decode = {}, cdc.decode_with_reason
+
+    def watched(rows, spec, **options):
+        found[spec.table] = rows.select(F.spark_partition_id()).distinct().count()
+        return decode(rows, spec, **options)
+
+    monkeypatch.setattr(cdc, "decode_with_reason", watched)
+    J.shop_lake(spark, str(tmp_path / "lake")).apply(records(spark, *[record(i, "c", i, 0) for i in range(200)]), "a")
+    assert min(found.values()) > 2 * spark.sparkContext.defaultParallelism
+
+
 def test_one_year_of_a_past_state_reads_its_folders_only(spark, tmp_path):
     lake = J.shop_lake(spark, str(tmp_path / "lake"))
     rows = [record(i, "c", i, i % 4 * YEAR) for i in range(40)]
